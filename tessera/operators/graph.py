@@ -5,8 +5,9 @@ as many rounds as the deepest chain, each scanning every comment. :func:`climb`
 uses pointer jumping: every node keeps a pointer into its ancestor chain and a hop count,
 and each round replaces the pointer by the pointer's pointer, so the covered distance
 doubles per round and any chain resolves in about ``log2(depth)`` rounds. Cycles are
-detected without special cases: a node still unresolved after covering more hops than
-there are nodes must be on, or below, a loop.
+detected two ways: a node whose jumped pointer comes back to itself is on a loop (this
+ends short loops within a round or two), and a node still unresolved after covering more
+hops than there are nodes must be on, or below, a loop.
 
 Each round's state is checkpointed to the shared folder, which cuts the lineage (the
 plan would otherwise grow with every round) and lets a lost executor recompute one round
@@ -73,6 +74,7 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
                   .when(F.col("s2") == MISSING, F.lit(MISSING))
                   .when(F.col("s2") == LOOP, F.lit(LOOP))
                   .when(hops > F.lit(n), F.lit(LOOP))
+                  .when(F.col("p2") == F.col("id"), F.lit(LOOP))
                   .otherwise(F.lit(ACTIVE)))
         stepped = j.select(
             "id",
