@@ -82,7 +82,6 @@ def run_migration(bad_posts: DataFrame, bad_comments: DataFrame, location: str,
     """
     if on_violation not in ("fail", "quarantine"):
         raise ValueError("on_violation must be 'fail' or 'quarantine'")
-    spark = bad_posts.sparkSession
     issues = N.raw_validation(bad_posts, bad_comments)
     blocking = issues.where(F.col("rule").isin(*N.BLOCKING_RULES))
     if on_violation == "fail":
@@ -92,9 +91,7 @@ def run_migration(bad_posts: DataFrame, bad_comments: DataFrame, location: str,
     else:
         issues.write.mode("overwrite").parquet(f"{location}/quarantine")
     tables = N.migrate(bad_posts, bad_comments, as_of)
-    paths = write_table_set(tables, SCHEMAS, location)
-    spark.catalog.clearCache()
-    return paths
+    return write_table_set(tables, SCHEMAS, location, create_first=True)
 
 
 def table_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -75,15 +75,16 @@ def create_tables(spark: SparkSession, specs: dict[str, StructType], location: s
 
 
 def write_table_set(tables: dict[str, DataFrame], schemas: dict[str, StructType], location: str,
-                    mode: str = "overwrite") -> dict[str, str]:
+                    mode: str = "overwrite", create_first: bool = False) -> dict[str, str]:
     """Write each DataFrame, conformed to its schema, to ``location/<name>``; returns paths.
 
-    The target tables are created typed and empty first, then loaded, so a reader never
-    sees a table with another schema.
+    With ``create_first`` the typed target tables are created empty before any is loaded,
+    so a reader never finds a target missing or with another schema mid-load.
     """
     spark = next(iter(tables.values())).sparkSession
-    paths = create_tables(spark, {n: schemas[n] for n in tables}, location) if mode == "overwrite" else {
-        n: f"{location.rstrip('/')}/{n}" for n in tables}
+    paths = {n: f"{location.rstrip('/')}/{n}" for n in tables}
+    if create_first:
+        create_tables(spark, {n: schemas[n] for n in tables}, location)
     for name, df in tables.items():
         conform(df, schemas[name]).write.mode(mode).parquet(paths[name])
     return paths
