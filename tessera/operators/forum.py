@@ -249,3 +249,17 @@ def merge_latest_votes(votes: DataFrame) -> DataFrame:
     winners = latest_votes(votes).select(F.col("vote_id").alias("id"), "post_id", "user_id", "value", "created_at")
     anonymous = dedupe(votes).where(F.col("user_id").isNull()).select("id", "post_id", "user_id", "value", "created_at")
     return winners.unionByName(anonymous)
+
+
+def post_vote_timeline(votes: DataFrame) -> DataFrame:
+    """Per post and UTC day with votes: votes, the day's score and the running score.
+
+    Votes are first reduced to one row per (post, day), so the running sum's window holds
+    at most one row per day of a post's life, however many votes the post has.
+    """
+    from pyspark.sql import Window
+    daily = dedupe(votes).where(F.col("created_at").isNotNull()).groupBy(
+        "post_id", utc_day(F.col("created_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("votes"), F.sum(F.col("value").cast("long")).alias("day_score"))
+    w = Window.partitionBy("post_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("running_score", F.sum("day_score").over(w))

@@ -67,6 +67,9 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
             current = current.unionByName(part)
         look = current.select(F.col("id").alias("ptr"), F.col("ptr").alias("p2"), F.col("hops").alias("h2"),
                               F.col("found").alias("f2"), F.col("dist").alias("d2"), F.col("status").alias("s2"))
+        # Only the nodes some active node points at are looked up; once the active set is
+        # small this semi-join is a broadcast and the full state is scanned, not shuffled.
+        look = look.join(active.select("ptr").distinct(), "ptr", "left_semi")
         j = active.join(look, "ptr", "left")
         hops = F.col("hops") + F.col("h2")
         status = (F.when(F.col("s2").isNull(), F.lit(MISSING))

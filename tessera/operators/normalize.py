@@ -50,6 +50,9 @@ def voter_triples(bad_posts: DataFrame) -> DataFrame:
     return up.unionByName(down).distinct()
 
 
+unwind_votes = voter_triples
+
+
 def resolved_votes(bad_posts: DataFrame) -> DataFrame:
     """Voter triples without conflicts: (post_id, username, value) with one value per voter."""
     g = voter_triples(bad_posts).groupBy("post_id", "username").agg(

@@ -474,3 +474,47 @@ def forest_forecast(forest: DataFrame, horizon: int = 10, end_year: int | None =
     forecast = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("year").cast("double"))
     return out.select("country_code", F.col("year").cast("int").alias("year"),
                       forecast.alias("forecast_forest_area_sqkm"), "slope", "points", "last_known_year")
+
+
+def region_income_share(panel: DataFrame, t0: int, t1: int, total_name: str = TOTAL_NAME) -> DataFrame:
+    """Forest share per (region, income group) in both years over the regional cohort.
+
+    The two regroupings of the regional report crossed: same cohort (both years known),
+    t0 labels, the total entity left out, NULL labels as groups of their own.
+    """
+    cohort = _cohort(period_pairs(panel, t0, t1)).where(~F.col("name0").eqNullSafe(F.lit(total_name)))
+    g = cohort.groupBy(F.col("region0").alias("region"), F.col("income0").alias("income_group")).agg(
+        F.sum("f0").alias("sf0"), F.sum("a0").alias("sa0"), F.sum("f1").alias("sf1"), F.sum("a1").alias("sa1"),
+        F.count(F.lit(1)).alias("entities"))
+    p0, p1 = percent(F.col("sf0"), F.col("sa0")), percent(F.col("sf1"), F.col("sa1"))
+    out = g.select("region", "income_group", p0.alias(f"forest_percent_{t0}"), p1.alias(f"forest_percent_{t1}"),
+                   "entities")
+    return out.select("region", "income_group", f"forest_percent_{t0}", f"forest_percent_{t1}",
+                      rounded_difference(F.col(f"forest_percent_{t1}"), F.col(f"forest_percent_{t0}")).alias("percent_change"),
+                      "entities")
+
+
+def top_gain_absolute(panel: DataFrame, t0: int, t1: int, k: int = 2, total_name: str = TOTAL_NAME) -> DataFrame:
+    """The k largest strict increases (ties: smaller code)."""
+    return loss_and_gain_lists(panel, t0, t1, total_name, k_gain_abs=k)["SUCCESS_ABSOLUTE"]
+
+
+def top_gain_percent(panel: DataFrame, t0: int, t1: int, k: int = 1, total_name: str = TOTAL_NAME) -> DataFrame:
+    """The k largest rounded percent increases, over positive first-year values."""
+    return loss_and_gain_lists(panel, t0, t1, total_name, k_gain_pct=k)["SUCCESS_PERCENT"]
+
+
+def top_loss_absolute(panel: DataFrame, t0: int, t1: int, k: int = 5, total_name: str = TOTAL_NAME) -> DataFrame:
+    """The k smallest signed changes (no change < 0 test, so gainers can appear)."""
+    return loss_and_gain_lists(panel, t0, t1, total_name, k_loss_abs=k)["CONCERN_ABSOLUTE"]
+
+
+def top_loss_percent(panel: DataFrame, t0: int, t1: int, k: int = 5, total_name: str = TOTAL_NAME) -> DataFrame:
+    """The k smallest rounded percent changes, over positive first-year values."""
+    return loss_and_gain_lists(panel, t0, t1, total_name, k_loss_pct=k)["CONCERN_PERCENT"]
+
+
+def top_band_members(panel: DataFrame, t1: int, above: float = 75.0, total_name: str = TOTAL_NAME) -> DataFrame:
+    """Final-year entities with a share strictly above ``above``."""
+    return final_year_shares(panel, t1, total_name).where(F.col("percent_forest") > F.lit(above)) \
+        .select("country_code", "country_name", "region", "percent_forest")

@@ -153,3 +153,8 @@ def approx_top_commenters(spark: SparkSession, data_dir: str, threshold: float =
 def approx_score_quantiles_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     db = load_forum(spark, data_dir, ["posts", "votes"])
     return A.score_quantiles_by_topic(db["posts"], db["votes"])
+
+
+def post_vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post and UTC day: votes, the day's score and the post's running score."""
+    return Q.post_vote_timeline(load_forum(spark, data_dir, ["votes"])["votes"])

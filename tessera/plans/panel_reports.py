@@ -134,3 +134,8 @@ def forest_cover_forecast(spark: SparkSession, data_dir: str, horizon: int = 10)
     """
     panel = load_panel(spark, data_dir).select("country_code", "year", "forest_area_sqkm")
     return P.forest_forecast(panel, horizon)
+
+
+def region_income_share(spark: SparkSession, data_dir: str, t0: int = T0, t1: int = T1) -> DataFrame:
+    """Forest share per (region, income group) in both report years and its change."""
+    return P.region_income_share(load_panel(spark, data_dir), t0, t1)
