@@ -84,22 +84,34 @@ def check_non_empty(df: DataFrame, table: str, columns) -> list[DataFrame]:
     return [_rows(df.where(F.trim(F.col(c)) == F.lit("")), table, "non_empty", c) for c in columns]
 
 
+def row_rule_violations(df: DataFrame, table: str) -> DataFrame:
+    """All row-local rules of one table in a single pass: not-null, length, exactly-one,
+    domain and non-empty checks become one array of (rule, column) per row, exploded."""
+    checks = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    checks += [("max_length", c, F.length(c) > n) for (t, c), n in MAX_LENGTH.items() if t == table]
+    if table == "posts":
+        checks.append(("exactly_one", "url,text_content", F.col("url").isNull() == F.col("text_content").isNull()))
+    if table == "votes":
+        checks.append(("domain", "value", F.col("value").isNotNull() & ~F.col("value").isin(-1, 1)))
+    checks += [("non_empty", c, F.trim(F.col(c)) == F.lit("")) for c in NON_EMPTY.get(table, [])]
+    hits = F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+                     for rule, col, cond in checks])
+    exploded = df.select("id", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("v"))
+    return exploded.select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", F.col("id").alias("row_id"))
+
+
 def integrity_audit(db: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every schema rule over the five tables (exact copies count once)."""
+    """Every violation of every schema rule over the five tables (exact copies count once).
+
+    Row-local rules take one pass per table; uniqueness is one aggregation per key and
+    foreign keys one anti-join per reference.
+    """
     tables = {name: df.distinct() for name, df in db.items()}
-    parts: list[DataFrame] = []
-    for name, cols in NOT_NULL.items():
-        parts += check_not_null(tables[name], name, cols)
-    for (name, col), n in MAX_LENGTH.items():
-        parts += check_max_length(tables[name], name, {col: n})
+    parts: list[DataFrame] = [row_rule_violations(tables[name], name) for name in tables]
     for name, keysets in UNIQUE.items():
         parts += [check_unique(tables[name], name, keys) for keys in keysets]
     for child, col, parent in FOREIGN_KEYS:
         parts.append(check_foreign_key(tables[child], child, col, tables[parent]))
-    parts.append(check_exactly_one(tables["posts"], "posts", "url", "text_content"))
-    parts.append(check_domain(tables["votes"], "votes", "value", (-1, 1)))
-    for name, cols in NON_EMPTY.items():
-        parts += check_non_empty(tables[name], name, cols)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

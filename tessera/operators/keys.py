@@ -61,5 +61,11 @@ def next_key(existing: DataFrame, key: str = "id") -> Column:
 
 
 def continue_keys(existing: DataFrame, new_rows: DataFrame, order_by, key: str = "id") -> DataFrame:
-    """Dense keys for ``new_rows`` that continue after the largest key of ``existing``."""
-    return assign_dense_keys(new_rows, order_by, key=key, start=next_key(existing, key))
+    """Dense keys for ``new_rows`` that continue after the largest key of ``existing``.
+
+    The largest key is read once, as one value, so the result stays fixed even after the
+    new rows are appended to ``existing``; the rows themselves are fixed by the checkpoint
+    inside :func:`assign_dense_keys`.
+    """
+    largest = existing.agg(F.max(key)).first()[0]
+    return assign_dense_keys(new_rows, order_by, key=key, start=(largest or 0) + 1)

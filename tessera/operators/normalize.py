@@ -194,14 +194,26 @@ def drop_report(bad_posts: DataFrame, bad_comments: DataFrame, posts: DataFrame,
                              comment_reason.alias("reason")))
 
 
-def migrate(bad_posts: DataFrame, bad_comments: DataFrame, as_of=AS_OF) -> dict[str, DataFrame]:
-    """The five normalised tables, built in dependency order."""
+def migrate(bad_posts: DataFrame, bad_comments: DataFrame, as_of=AS_OF, tables=None) -> dict[str, DataFrame]:
+    """The normalised tables, built in dependency order.
+
+    ``tables`` limits the result to the named tables and what they depend on (votes and
+    comments need posts, posts need users and topics), so a job that needs only comments
+    does not assign vote keys.
+    """
+    wanted = set(tables or ("users", "topics", "posts", "comments", "votes"))
+    out: dict[str, DataFrame] = {}
     users = extract_users(bad_posts, bad_comments, as_of)
-    topics = extract_topics(bad_posts, as_of)
-    posts = migrate_posts(bad_posts, topics, users, as_of)
-    comments = migrate_comments(bad_comments, posts, users, as_of)
-    votes = migrate_votes(bad_posts, posts, users, as_of)
-    return {"users": users, "topics": topics, "posts": posts, "comments": comments, "votes": votes}
+    out["users"] = users
+    if wanted & {"topics", "posts", "comments", "votes"}:
+        out["topics"] = extract_topics(bad_posts, as_of)
+    if wanted & {"posts", "comments", "votes"}:
+        out["posts"] = migrate_posts(bad_posts, out["topics"], users, as_of)
+    if "comments" in wanted:
+        out["comments"] = migrate_comments(bad_comments, out["posts"], users, as_of)
+    if "votes" in wanted:
+        out["votes"] = migrate_votes(bad_posts, out["posts"], users, as_of)
+    return {name: df for name, df in out.items() if tables is None or name in wanted}
 
 
 def load_increment(state: dict[str, DataFrame], bad_posts: DataFrame, bad_comments: DataFrame,

@@ -38,24 +38,24 @@ def migrate_topics(spark: SparkSession, data_dir: str, as_of=N.AS_OF) -> DataFra
     return N.extract_topics(bp, as_of)
 
 
-def _migrated(spark: SparkSession, data_dir: str, as_of=N.AS_OF) -> dict[str, DataFrame]:
+def _migrated(spark: SparkSession, data_dir: str, table: str, as_of=N.AS_OF) -> DataFrame:
     bp, bc = _legacy(spark, data_dir)
-    return N.migrate(bp, bc, as_of)
+    return N.migrate(bp, bc, as_of, tables=[table])[table]
 
 
 def migrate_posts(spark: SparkSession, data_dir: str, as_of=N.AS_OF) -> DataFrame:
     """Posts with topic and author keys and cleaned titles and bodies."""
-    return _migrated(spark, data_dir, as_of)["posts"]
+    return _migrated(spark, data_dir, "posts", as_of)
 
 
 def migrate_comments(spark: SparkSession, data_dir: str, as_of=N.AS_OF) -> DataFrame:
     """Top-level comments on migrated posts by known authors."""
-    return _migrated(spark, data_dir, as_of)["comments"]
+    return _migrated(spark, data_dir, "comments", as_of)
 
 
 def migrate_votes(spark: SparkSession, data_dir: str, as_of=N.AS_OF) -> DataFrame:
     """One vote per user and post, unwound from the voter lists."""
-    return _migrated(spark, data_dir, as_of)["votes"]
+    return _migrated(spark, data_dir, "votes", as_of)
 
 
 def raw_forum_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def raw_forum_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_drop_report(spark: SparkSession, data_dir: str, as_of=N.AS_OF) -> DataFrame:
     """Why each legacy post or comment left out of the migration was dropped."""
     bp, bc = _legacy(spark, data_dir)
-    tables = N.migrate(bp, bc, as_of)
+    tables = N.migrate(bp, bc, as_of, tables=["posts", "comments"])
     return N.drop_report(bp, bc, tables["posts"], tables["comments"])
 
 
@@ -124,12 +124,15 @@ def append_increment(spark: SparkSession, paths: dict[str, str], bad_posts: Data
                      as_of=N.AS_OF) -> DataFrame:
     """Load a batch into the tables at ``paths`` by appending; returns the added rows.
 
-    The added rows are computed against the stored state and checkpointed before the
-    append, so the append never reads the files it is writing. Output:
+    The added rows are fixed before the append, so the append never reads the files it is
+    writing: users, topics and votes are fixed by their key assignment, posts and comments
+    (which are anti-joined against the stored ids) are checkpointed. Output:
     (table_name, id, name) with the username or topic name, NULL for other tables.
     """
     state = read_table_set(spark, paths, SCHEMAS)
-    added = {name: df.checkpoint(eager=True) for name, df in N.load_increment(state, bad_posts, bad_comments, as_of).items()}
+    added = N.load_increment(state, bad_posts, bad_comments, as_of)
+    for name in ("posts", "comments"):
+        added[name] = added[name].checkpoint(eager=True)
     write_table_set(added, SCHEMAS, paths["users"].rsplit("/", 1)[0], mode="append")
     parts = []
     for name in FORUM_TABLES:
