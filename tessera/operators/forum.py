@@ -263,3 +263,25 @@ def post_vote_timeline(votes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("votes"), F.sum(F.col("value").cast("long")).alias("day_score"))
     w = Window.partitionBy("post_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_score", F.sum("day_score").over(w))
+
+
+def topic_growth(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per topic and UTC month: new posts, comments on the topic's posts, first-time posters.
+
+    A first-time poster is a known user whose earliest post in the topic falls in that
+    month. Rows with a NULL created_at have no month and are left out.
+    """
+    month = F.date_trunc("month", F.convert_timezone(None, F.lit("UTC"), F.col("created_at"))).cast("date")
+    p = posts.where(F.col("created_at").isNotNull()).select("id", "topic_id", "user_id", month.alias("month"))
+    post_counts = p.groupBy("topic_id", "month").agg(F.count(F.lit(1)).alias("posts"))
+    firsts = p.where(F.col("user_id").isNotNull()).groupBy("topic_id", "user_id").agg(F.min("month").alias("month")) \
+        .groupBy("topic_id", "month").agg(F.count(F.lit(1)).alias("first_time_posters"))
+    topic_of = posts.select(F.col("id").alias("post_id"), "topic_id")
+    c = dedupe(comments).where(F.col("created_at").isNotNull()).select("post_id", month.alias("month"))
+    comment_counts = c.groupBy("post_id", "month").agg(F.count(F.lit(1)).alias("n")).join(topic_of, "post_id") \
+        .groupBy("topic_id", "month").agg(F.sum("n").alias("comments"))
+    out = post_counts.join(comment_counts, ["topic_id", "month"], "full").join(firsts, ["topic_id", "month"], "left")
+    zero = F.lit(0).cast("long")
+    return out.select("topic_id", "month", F.coalesce("posts", zero).alias("posts"),
+                      F.coalesce("comments", zero).cast("long").alias("comments"),
+                      F.coalesce("first_time_posters", zero).alias("first_time_posters"))

@@ -115,3 +115,22 @@ def user_reply_components(comments: DataFrame) -> DataFrame:
              .select(F.col("user_id").alias("src"), F.col("parent_user").alias("dst")).distinct()
     labels = connected_components(edges)
     return labels.select(F.col("vertex").alias("user_id"), F.col("component").alias("component_id"))
+
+
+def thread_participants(comments: DataFrame) -> DataFrame:
+    """Per root comment: comments in the thread, distinct known participants, and the share
+    of the thread written by its most active participant (NULL when no author is known).
+
+    Counts are taken per (thread, user) first, a partial aggregation, so a huge thread is
+    reduced to one row per participant before the per-thread step.
+    """
+    threads = full_threads(comments)
+    authors = dedupe(comments).select("id", "user_id")
+    per_user = threads.join(authors, "id", "inner").groupBy("root_comment_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_root = per_user.groupBy("root_comment_id").agg(
+        F.sum("n").alias("comments"),
+        F.count("user_id").alias("participants"),
+        F.max(F.when(F.col("user_id").isNotNull(), F.col("n"))).alias("top"))
+    return per_root.select("root_comment_id", F.col("comments").cast("long").alias("comments"), "participants",
+                           F.round(F.col("top") / F.col("comments"), 6).alias("top_participant_share"))

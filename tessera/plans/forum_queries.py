@@ -158,3 +158,14 @@ def approx_score_quantiles_by_topic(spark: SparkSession, data_dir: str) -> DataF
 def post_vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post and UTC day: votes, the day's score and the post's running score."""
     return Q.post_vote_timeline(load_forum(spark, data_dir, ["votes"])["votes"])
+
+
+def thread_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per thread: size, distinct participants and the top participant's share."""
+    return T.thread_participants(load_forum(spark, data_dir, ["comments"])["comments"])
+
+
+def topic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and month: new posts, comments and first-time posters."""
+    db = load_forum(spark, data_dir, ["posts", "comments"])
+    return Q.topic_growth(db["posts"], db["comments"])
