@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master, checkpoint_dir=args.shared)
     result = find_job(args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

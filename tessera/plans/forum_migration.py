@@ -89,7 +89,7 @@ def run_migration(bad_posts: DataFrame, bad_comments: DataFrame, location: str,
         if sample:
             raise MigrationError(f"legacy rows break the target schema, e.g. {[tuple(r) for r in sample]}")
     else:
-        issues.write.mode("overwrite").parquet(f"{location}/quarantine")
+        issues.write.mode("errorifexists").parquet(f"{location}/quarantine")
     tables = N.migrate(bad_posts, bad_comments, as_of)
     return write_table_set(tables, SCHEMAS, location, create_first=True)
 

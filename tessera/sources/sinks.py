@@ -1,8 +1,9 @@
 """Sinks: CSV reports, partitioned and clustered Parquet tables, versioned table sets.
 
-Writers never touch a path the plan is still reading: a job writes a new version into a
-fresh folder and returns it. Reports are tiny by construction (a few dozen rows), so they
-are written as a single CSV part.
+Writers never touch a path the plan is still reading, and never replace data that is
+already there: a job writes a new version into a fresh folder, and writing to an existing
+path fails (mode ``errorifexists``) unless the caller asks for another mode. Reports are
+tiny by construction (a few dozen rows), so they are written as a single CSV part.
 """
 
 from __future__ import annotations
@@ -29,14 +30,14 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     Commas and quotes inside values are quoted. Returns the report read back as text
     columns, which is how a spreadsheet or ``psql`` would see it.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("errorifexists")
        .option("header", "true").option("nullValue", "").option("emptyValue", '""')
        .option("quoteAll", "false").option("escape", '"')
        .csv(path))
     return df.sparkSession.read.option("header", "true").csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "overwrite") -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet table partitioned by ``partition_cols``; returns it read back.
 
     Rows are first hash-partitioned on the partition columns so that each output
@@ -48,7 +49,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "ove
 
 
 def clustered_write(df: DataFrame, path: str, cluster_cols, order_cols, bloom_columns=(),
-                    mode: str = "overwrite") -> DataFrame:
+                    mode: str = "errorifexists") -> DataFrame:
     """Lay a table out for keyed reads: range-partitioned on the keys, sorted within files.
 
     Range partitioning on ``cluster_cols + order_cols`` keeps one key's rows in few
@@ -69,13 +70,13 @@ def create_tables(spark: SparkSession, specs: dict[str, StructType], location: s
     paths = {}
     for name, schema in specs.items():
         path = f"{location.rstrip('/')}/{name}"
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
 
 def write_table_set(tables: dict[str, DataFrame], schemas: dict[str, StructType], location: str,
-                    mode: str = "overwrite", create_first: bool = False) -> dict[str, str]:
+                    mode: str = "errorifexists", create_first: bool = False) -> dict[str, str]:
     """Write each DataFrame, conformed to its schema, to ``location/<name>``; returns paths.
 
     With ``create_first`` the typed target tables are created empty before any is loaded,
@@ -84,7 +85,9 @@ def write_table_set(tables: dict[str, DataFrame], schemas: dict[str, StructType]
     spark = next(iter(tables.values())).sparkSession
     paths = {n: f"{location.rstrip('/')}/{n}" for n in tables}
     if create_first:
+        # The empty typed tables were made just now by this call, so loading replaces them.
         create_tables(spark, {n: schemas[n] for n in tables}, location)
+        mode = "overwrite"
     for name, df in tables.items():
         conform(df, schemas[name]).write.mode(mode).parquet(paths[name])
     return paths

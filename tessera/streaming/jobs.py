@@ -6,9 +6,11 @@ keeps its progress in a checkpoint folder; rerunning a job with the same ``out_d
 resumes from where it stopped without losing or double-counting rows.
 
 Sinks are idempotent per micro-batch: running results are written as a change log with
-one folder per batch id (a replayed batch overwrites its own folder), and the current
-result is the latest logged value per key. The feed job keeps one version of its
-(bounded) state per batch. The unwind job uses the exactly-once Parquet file sink.
+one folder per batch id, and the current result is the latest logged value per key. A
+batch replayed after a failure writes a new attempt folder beside the first instead of
+replacing it; attempts of one batch hold the same rows, and readers use one of them. The
+feed job keeps one version of its (bounded) state per batch. The unwind job uses the
+exactly-once Parquet file sink.
 
 Jobs run with ``availableNow`` triggers by default (process what is there, then stop), the
 mode a scheduler uses; pass ``trigger={"processingTime": "1 minute"}`` to keep running.
@@ -16,6 +18,8 @@ mode a scheduler uses; pass ``trigger={"processingTime": "1 minute"}`` to keep r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,18 +55,28 @@ def _run(stream, checkpoint: str, trigger: dict | None):
     return query
 
 
+def _attempt() -> str:
+    return "a" + uuid.uuid4().hex
+
+
 def change_log_writer(log_path: str):
-    """foreachBatch sink: each batch's changed rows go to ``log_path/batch=<id>``."""
+    """foreachBatch sink: each batch's changed rows go to ``log_path/batch=<id>/attempt=<new>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{log_path}/batch={batch_id}/attempt={_attempt()}")
     return write
 
 
+def _one_attempt(df: DataFrame, key: str) -> DataFrame:
+    """Rows of one attempt per ``key`` value (the smallest attempt name)."""
+    chosen = df.groupBy(key).agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), [key, "attempt"], "left_semi")
+
+
 def latest_from_log(spark: SparkSession, log_path: str, keys, columns, schema: str) -> DataFrame:
     """The newest logged row per key of a change log (empty result if nothing was logged)."""
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path)
+    log = _one_attempt(spark.read.parquet(log_path), "batch")
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in columns])
 
@@ -109,7 +123,7 @@ def _feed_version(spark: SparkSession, root: str, before: int) -> DataFrame:
     last = versions.where(F.col("v") < before).agg(F.max("v")).first()[0]
     if last is None:
         return spark.createDataFrame([], FEED_SCHEMA)
-    return versions.where(F.col("v") == last).select("topic_id", "rank", "post_id", "created_at")
+    return _one_attempt(versions.where(F.col("v") == last), "v").select("topic_id", "rank", "post_id", "created_at")
 
 
 def feed_merger(root: str, k: int):
@@ -127,7 +141,8 @@ def feed_merger(root: str, k: int):
         prev = _feed_version(spark, root, batch_id).drop("rank")
         merged = prev.unionByName(fresh).dropDuplicates(["post_id"])
         feed = top_k_per_group(merged, ["topic_id"], order, k)
-        feed.select("topic_id", "rank", "post_id", "created_at").write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        feed.select("topic_id", "rank", "post_id", "created_at").write.mode("errorifexists").parquet(
+            f"{root}/v={batch_id}/attempt={_attempt()}")
     return merge
 
 

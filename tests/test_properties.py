@@ -193,3 +193,15 @@ def test_year_filters_reach_the_scan(spark, sf001):
     panel = panel_reports.load_panel(spark, sf001)
     plan = _plan(P.entity_period_change(panel, 1990, 2016))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,1990)" in plan or "EqualTo(year,1990)" in plan
+
+
+def test_replayed_batch_is_read_once(spark):
+    out = tempfile.mkdtemp(prefix="change-log-")
+    write = S.change_log_writer(f"{out}/log")
+    first = spark.createDataFrame([(1, 5, 2), (2, -1, 1)], "post_id bigint, score bigint, votes bigint")
+    write(first, 0)
+    write(first, 0)  # the same batch written again, as after a restart
+    write(spark.createDataFrame([(1, 6, 3)], "post_id bigint, score bigint, votes bigint"), 1)
+    rows = S.latest_from_log(spark, f"{out}/log", ["post_id"], ["score", "votes"],
+                             "post_id bigint, score bigint, votes bigint").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 6, 3), (2, -1, 1)]
