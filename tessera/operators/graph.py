@@ -24,6 +24,10 @@ from tessera.session import shared_dir
 
 ACTIVE, FOUND, MISSING, LOOP = 0, 1, 2, 3
 
+# A round looks up only the pointed-at nodes once the active nodes are fewer than this
+# fraction (1 / ratio) of all nodes.
+SMALL_ACTIVE_RATIO = 100
+
 
 class RoundLimitExceeded(RuntimeError):
     """An iterative walk did not converge within its round limit."""
@@ -58,7 +62,8 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
     finished = [state.where(F.col("status") != ACTIVE)]
     active = state.where(F.col("status") == ACTIVE)
     rounds = 0
-    while not active.isEmpty():
+    active_n = active.count()
+    while active_n:
         rounds += 1
         if rounds > max_rounds:
             raise RoundLimitExceeded(f"ancestor walk did not finish within {max_rounds} rounds")
@@ -67,9 +72,11 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
             current = current.unionByName(part)
         look = current.select(F.col("id").alias("ptr"), F.col("ptr").alias("p2"), F.col("hops").alias("h2"),
                               F.col("found").alias("f2"), F.col("dist").alias("d2"), F.col("status").alias("s2"))
-        # Only the nodes some active node points at are looked up; once the active set is
-        # small this semi-join is a broadcast and the full state is scanned, not shuffled.
-        look = look.join(active.select("ptr").distinct(), "ptr", "left_semi")
+        if active_n * SMALL_ACTIVE_RATIO < n:
+            # Once few nodes are active, only the nodes they point at are looked up: the
+            # semi-join against the small pointer set is broadcast, so the full state is
+            # scanned rather than shuffled for the join.
+            look = look.join(active.select("ptr").distinct(), "ptr", "left_semi")
         j = active.join(look, "ptr", "left")
         hops = F.col("hops") + F.col("h2")
         status = (F.when(F.col("s2").isNull(), F.lit(MISSING))
@@ -88,6 +95,7 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
             status.alias("status")).checkpoint(eager=True)
         finished.append(stepped.where(F.col("status") != ACTIVE))
         active = stepped.where(F.col("status") == ACTIVE)
+        active_n = active.count()
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)

@@ -182,3 +182,23 @@ def test_delete_users_keeps_scores(forum, spark):
     assert before == after == {1: 1, 2: 1, 3: 0}
     assert db["votes"].where(F.col("user_id").isNull() & (F.col("post_id") == 1)).count() == 2
     assert ("topics", 2, "owner_cleared") in {tuple(r) for r in report.collect()}
+
+
+def test_single_rule_checks(spark):
+    from tessera.operators import integrity as I
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    # Made-up rows: a NULL name, a name of spaces, a 26-character name and a repeated name.
+    users = spark.createDataFrame([(1, None, None, base), (2, "   ", None, base), (3, "u" * 26, None, base),
+                                   (4, "dup", None, base), (5, "dup", None, None)], SCHEMAS["users"])
+    ids = lambda parts: sorted(r.row_id for p in (parts if isinstance(parts, list) else [parts]) for r in p.collect())
+    assert ids(I.check_not_null(users, "users", ["username"])) == [1]
+    assert ids(I.check_not_null(users, "users", ["created_at"])) == [5]
+    assert ids(I.check_max_length(users, "users", {"username": 25})) == [3]
+    assert ids(I.check_unique(users, "users", ["username"])) == [4, 5]
+    assert ids(I.check_non_empty(users, "users", ["username"])) == [2]
+    votes = spark.createDataFrame([(1, 1, 10, 1, base), (2, 1, 10, 2, base), (3, 9, None, -1, base)], SCHEMAS["votes"])
+    posts = spark.createDataFrame([(1, 1, 10, "t", "u", "x", base), (2, 1, 10, "t", None, None, base)], SCHEMAS["posts"])
+    assert ids(I.check_domain(votes, "votes", "value", (-1, 1))) == [2]
+    assert ids(I.check_unique(votes, "votes", ["user_id", "post_id"])) == [1, 2]
+    assert ids(I.check_foreign_key(votes, "votes", "post_id", posts)) == [3]
+    assert ids(I.check_exactly_one(posts, "posts", "url", "text_content")) == [1, 2]

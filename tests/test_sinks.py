@@ -65,3 +65,10 @@ def test_typed_tables_conform(spark, tmp_path):
     back = spark.read.parquet(paths["users"])
     assert back.schema.fieldNames() == SCHEMAS["users"].fieldNames()
     assert back.first().last_login_at is None
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from tessera.__main__ import main
+    main(["post_scores", sf0001, "--out", str(tmp_path / "scores")])
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == \
+        spark.read.parquet(os.path.join(sf0001, "posts.parquet")).count()
