@@ -41,6 +41,7 @@ def test_maintenance_job(spark, request, folder, name):
     assert _check(spark, request.getfixturevalue(folder), forum_maintenance, name) > 0
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_streaming_job_equals_batch_answer(spark, sf001, name):
-    assert _check(spark, sf001, streaming_jobs, name) > 0
+def test_streaming_job_equals_batch_answer(spark, request, folder, name):
+    assert _check(spark, request.getfixturevalue(folder), streaming_jobs, name) > 0
