@@ -57,7 +57,9 @@ def _rank_ok(values, got, q, slack):
     return any(abs(r - target) <= slack for r in ranks)
 
 
-def test_score_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_score_quantiles_within_rank_error(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = {r.topic_id: r for r in forum_queries.approx_score_quantiles_by_topic(spark, sf001).collect()}
     rows = duck(sf001).execute(
         "SELECT p.topic_id, coalesce(sum(v.value), 0) FROM posts p LEFT JOIN (SELECT DISTINCT * FROM votes) v "
@@ -73,7 +75,9 @@ def test_score_quantiles_within_rank_error(spark, sf001):
         assert _rank_ok(vals, got[topic].p90_score, 0.9, slack)
 
 
-def test_region_share_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_region_share_quantiles_within_rank_error(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = {r.region: r for r in panel_reports.approx_region_share_quantiles(spark, sf001).collect()}
     panel = panel_reports.load_panel(spark, sf001)
     rows = P._non_total(panel, "World").where((F.col("year") == 2016) & F.col("percent_forest").isNotNull()).collect()
@@ -205,3 +209,15 @@ def test_replayed_batch_is_read_once(spark):
     rows = S.latest_from_log(spark, f"{out}/log", ["post_id"], ["score", "votes"],
                              "post_id bigint, score bigint, votes bigint").collect()
     assert sorted(tuple(r) for r in rows) == [(1, 6, 3), (2, -1, 1)]
+
+
+def test_a_hot_key_is_numbered_across_partitions(spark):
+    # One key holds 90% of the rows; range partitioning on (key, order) must split it.
+    from tessera.operators.keys import assign_dense_keys
+    df = spark.range(0, 20000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(-1)).alias("k"),
+                                      F.col("id"))
+    keyed = assign_dense_keys(df, ["k", "id"], key="n", partitions=8)
+    spread = keyed.where(F.col("k") == -1).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread >= 6
+    ids = [r.n for r in keyed.select("n").collect()]
+    assert sorted(ids) == list(range(1, 20001))
