@@ -221,3 +221,50 @@ def test_a_hot_key_is_numbered_across_partitions(spark):
     assert spread >= 6
     ids = [r.n for r in keyed.select("n").collect()]
     assert sorted(ids) == list(range(1, 20001))
+
+
+def _union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    comps = defaultdict(list)
+    for v in list(parent):
+        comps[find(v)].append(v)
+    return {v: min(vs) for vs in comps.values() for v in vs}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_components_match_union_find(spark, seed):
+    from tessera.operators.graph import connected_components
+    rng = np.random.default_rng(seed)
+    # A long path (a worst case for plain label propagation) plus random sparse edges.
+    edges = [(i, i + 1) for i in range(1000, 1400)]
+    edges += [tuple(int(x) for x in rng.integers(0, 600, 2)) for _ in range(500)]
+    edges = [(a, b) for a, b in edges if a != b]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.vertex: r.component for r in connected_components(df).collect()}
+    assert got == _union_find(edges)
+
+
+def test_clustered_posts_are_sorted_within_files(spark, sf001, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+    from tessera.plans import forum_maintenance
+    forum_maintenance.forum_clustered_layout(spark, sf001, out_dir=str(tmp_path)).collect()
+    files = glob.glob(str(tmp_path / "posts_by_topic" / "*.parquet"))
+    assert files
+    for path in files:
+        t = pq.read_table(path, columns=["topic_id", "created_at", "id"]).to_pylist()
+        keys = [(r["topic_id"], -(r["created_at"].timestamp()) if r["created_at"] else float("-inf"), -r["id"])
+                for r in t]
+        assert keys == sorted(keys)
