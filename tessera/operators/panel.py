@@ -452,12 +452,14 @@ def share_quantiles(panel: DataFrame, t1: int, total_name: str = TOTAL_NAME, acc
 def forest_forecast(forest: DataFrame, horizon: int = 10, end_year: int | None = None) -> DataFrame:
     """Linear-trend forecast of each entity's forest area for the years after the panel.
 
-    Fits ordinary least squares of area on year per code (closed form from aggregates, so
-    one pass and no per-entity Python), then extends the line ``horizon`` years past the
-    panel's last year, floored at 0. An entity with one known year stays flat. ``end_year``
-    defaults to the last year present in the data.
+    Repeated (code, year) rows are first collapsed to their median, so one stray copy
+    does not tilt the line. Then ordinary least squares of area on year is fitted per code
+    (closed form from aggregates: one pass, no per-entity Python) and extended ``horizon``
+    years past the panel's last year, floored at 0. An entity with one known year stays
+    flat. ``end_year`` defaults to the last year present in the data.
     """
-    known = forest.where(F.col("forest_area_sqkm").isNotNull())
+    known = forest.where(F.col("forest_area_sqkm").isNotNull()).groupBy("country_code", "year").agg(
+        F.percentile_approx("forest_area_sqkm", 0.5).alias("forest_area_sqkm"))
     fit = known.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("points"),
         F.avg(F.col("year").cast("double")).alias("my"),

@@ -268,3 +268,16 @@ def test_clustered_posts_are_sorted_within_files(spark, sf001, tmp_path):
         keys = [(r["topic_id"], -(r["created_at"].timestamp()) if r["created_at"] else float("-inf"), -r["id"])
                 for r in t]
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_forecast_beats_last_value_on_held_out_years(spark, request, folder):
+    panel = panel_reports.load_panel(spark, request.getfixturevalue(folder)) \
+        .select("country_code", "year", "forest_area_sqkm").where(F.col("forest_area_sqkm").isNotNull())
+    train, test = panel.where(F.col("year") <= 2011), panel.where(F.col("year") > 2011)
+    forecast = P.forest_forecast(train, horizon=5, end_year=2011)
+    err = test.join(forecast, ["country_code", "year"]).agg(
+        F.avg(F.abs(F.col("forest_area_sqkm") - F.col("forecast_forest_area_sqkm")))).first()[0]
+    last = train.groupBy("country_code").agg(F.max_by("forest_area_sqkm", "year").alias("last"))
+    naive = test.join(last, "country_code").agg(F.avg(F.abs(F.col("forest_area_sqkm") - F.col("last")))).first()[0]
+    assert err < naive
