@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or write result tables need a folder that every executor can
 reach. On a cluster that is the folder named by ``spark.checkpoint.dir``; the jobs read
-it from the session and never fall back to a machine-local temporary folder.
+it from the session and fail if it is unset. Only in local mode, where the one machine is
+the whole cluster, does an unset setting fall back to a fresh scratch folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,8 +60,13 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
     root = configured or current
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: jobs that checkpoint or write tables need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set: jobs that checkpoint or write tables need a folder "
+                "that every executor can reach")
+        # Local mode only: the driver is the only executor, so a scratch folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
