@@ -285,3 +285,30 @@ def topic_growth(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return out.select("topic_id", "month", F.coalesce("posts", zero).alias("posts"),
                       F.coalesce("comments", zero).cast("long").alias("comments"),
                       F.coalesce("first_time_posters", zero).alias("first_time_posters"))
+
+
+def user_retention(users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame,
+                   offsets=(1, 3, 12)) -> DataFrame:
+    """Per UTC sign-up month: cohort size and users active ``k`` months later, for each offset.
+
+    Activity is any post, comment or vote; each (user, month) counts once, so the join to
+    the cohort carries at most one row per user and active month.
+    """
+    def month(col):
+        return F.date_trunc("month", F.convert_timezone(None, F.lit("UTC"), F.col(col))).cast("date")
+    cohort = users.where(F.col("created_at").isNotNull()).select(F.col("id").alias("user_id"),
+                                                                  month("created_at").alias("cohort_month"))
+    events = (posts.select("user_id", "created_at")
+              .unionByName(dedupe(comments).select("user_id", "created_at"))
+              .unionByName(dedupe(votes).select("user_id", "created_at"))
+              .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("user_id", month("created_at").alias("active_month")).distinct())
+    lag = F.months_between(F.col("active_month"), F.col("cohort_month")).cast("int")
+    active = events.join(cohort, "user_id", "inner").where(lag.isin(*offsets)).select(
+        "cohort_month", "user_id", lag.alias("lag"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("users"))
+    counts = active.groupBy("cohort_month").agg(
+        *[F.count_if(F.col("lag") == k).alias(f"active_after_{k}") for k in offsets])
+    zero = F.lit(0).cast("long")
+    return sizes.join(counts, "cohort_month", "left").select(
+        "cohort_month", "users", *[F.coalesce(f"active_after_{k}", zero).alias(f"active_after_{k}") for k in offsets])

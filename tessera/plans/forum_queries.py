@@ -169,3 +169,9 @@ def topic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and month: new posts, comments and first-time posters."""
     db = load_forum(spark, data_dir, ["posts", "comments"])
     return Q.topic_growth(db["posts"], db["comments"])
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up month: cohort size and users still active 1, 3 and 12 months later."""
+    db = load_forum(spark, data_dir)
+    return Q.user_retention(db["users"], db["posts"], db["comments"], db["votes"])
