@@ -312,3 +312,23 @@ def user_retention(users: DataFrame, posts: DataFrame, comments: DataFrame, vote
     zero = F.lit(0).cast("long")
     return sizes.join(counts, "cohort_month", "left").select(
         "cohort_month", "users", *[F.coalesce(f"active_after_{k}", zero).alias(f"active_after_{k}") for k in offsets])
+
+
+def vote_velocity(posts: DataFrame, votes: DataFrame, marks=(10, 100, 1000)) -> DataFrame:
+    """Per post: hours from posting to its n-th vote for each mark (NULL if it never got n).
+
+    Only the earliest ``max(marks)`` votes of a post matter, so votes are ranked with a
+    top-k window that each task limits before the shuffle; a post with millions of votes
+    sends at most that many rows per task. Votes are ordered by time, then id.
+    """
+    k = max(marks)
+    v = dedupe(votes).where(F.col("created_at").isNotNull()).select("post_id", "id", "created_at")
+    first = top_k_per_group(v, ["post_id"], [F.col("created_at").asc(), F.col("id").asc()], k, rank_col="n")
+    at_marks = first.where(F.col("n").isin(*marks)).groupBy("post_id").agg(
+        *[F.max(F.when(F.col("n") == m, F.col("created_at"))).alias(f"t{m}") for m in marks])
+    p = posts.where(F.col("created_at").isNotNull()).select(F.col("id").alias("post_id"), F.col("created_at").alias("t0"))
+    out = p.join(at_marks, "post_id", "left")
+
+    def hours(col):
+        return ((F.unix_micros(F.col(col)) - F.unix_micros(F.col("t0"))) / F.lit(3.6e9)).alias(f"hours_to_{col[1:]}")
+    return out.select("post_id", *[hours(f"t{m}") for m in marks])

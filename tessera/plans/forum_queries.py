@@ -175,3 +175,9 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sign-up month: cohort size and users still active 1, 3 and 12 months later."""
     db = load_forum(spark, data_dir)
     return Q.user_retention(db["users"], db["posts"], db["comments"], db["votes"])
+
+
+def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: hours from posting to its 10th, 100th and 1000th vote."""
+    db = load_forum(spark, data_dir, ["posts", "votes"])
+    return Q.vote_velocity(db["posts"], db["votes"])
