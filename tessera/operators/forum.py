@@ -319,7 +319,9 @@ def vote_velocity(posts: DataFrame, votes: DataFrame, marks=(10, 100, 1000)) ->
 
     Only the earliest ``max(marks)`` votes of a post matter, so votes are ranked with a
     top-k window that each task limits before the shuffle; a post with millions of votes
-    sends at most that many rows per task. Votes are ordered by time, then id.
+    sends at most that many rows per task. Votes are ordered by time, then id. Spark plans
+    that per-task limit while ``max(marks)`` is within
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
     """
     k = max(marks)
     v = dedupe(votes).where(F.col("created_at").isNotNull()).select("post_id", "id", "created_at")
