@@ -281,3 +281,33 @@ def test_forecast_beats_last_value_on_held_out_years(spark, request, folder):
     last = train.groupBy("country_code").agg(F.max_by("forest_area_sqkm", "year").alias("last"))
     naive = test.join(last, "country_code").agg(F.avg(F.abs(F.col("forest_area_sqkm") - F.col("last")))).first()[0]
     assert err < naive
+
+
+def test_streaming_feed_and_unwind_resume(spark):
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out_feed, out_unwind = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="unwind-")
+
+    def post(i, topic, minutes):
+        ts = None if minutes is None else base + datetime.timedelta(minutes=minutes)
+        return (i, topic, 1, "t", None, "b", ts)
+    first = [post(i, 1 + i % 2, i) for i in range(1, 30)]
+    # The second file brings a late post (older than most), a NULL time and a newer post.
+    second = [post(100, 1, -50), post(101, 2, None), post(102, 1, 500)]
+    legacy1 = [(1, "t", "u", "x", None, "b", "ann, bob", "cat"), (2, "t", "u", "x", None, "b", None, "ann")]
+    legacy2 = [(3, "t", "u", "x", None, "b", "ann,ann , dan", ""), (1, "t", "u", "x", None, "b", "ann, bob", "cat")]
+    spark.createDataFrame(first, SCHEMAS["posts"]).coalesce(1).write.parquet(f"{landing}/posts.parquet/part=0")
+    spark.createDataFrame(legacy1, SCHEMAS["bad_posts"]).coalesce(1).write.parquet(f"{landing}/bad_posts.parquet/part=0")
+    S.streaming_latest_posts_by_topic(spark, landing, k=5, out_dir=out_feed).collect()
+    S.streaming_vote_unwind(spark, landing, out_dir=out_unwind).collect()
+    spark.createDataFrame(second, SCHEMAS["posts"]).coalesce(1).write.parquet(f"{landing}/posts.parquet/part=1")
+    spark.createDataFrame(legacy2, SCHEMAS["bad_posts"]).coalesce(1).write.parquet(f"{landing}/bad_posts.parquet/part=1")
+    feed = {(r.topic_id, r.rank): r.post_id for r in S.streaming_latest_posts_by_topic(spark, landing, k=5, out_dir=out_feed).collect()}
+    every = sorted((p for p in first + second if p[6] is not None), key=lambda p: (p[6], p[0]), reverse=True)
+    expected = {}
+    for topic in (1, 2):
+        for rank, p in enumerate([p for p in every if p[1] == topic][:5], start=1):
+            expected[(topic, rank)] = p[0]
+    assert feed == expected
+    triples = sorted(tuple(r) for r in S.streaming_vote_unwind(spark, landing, out_dir=out_unwind).collect())
+    assert triples == sorted([(1, "ann", 1), (1, "bob", 1), (1, "cat", -1), (2, "ann", -1), (3, "ann", 1), (3, "dan", 1)])
