@@ -311,3 +311,23 @@ def test_streaming_feed_and_unwind_resume(spark):
     assert feed == expected
     triples = sorted(tuple(r) for r in S.streaming_vote_unwind(spark, landing, out_dir=out_unwind).collect())
     assert triples == sorted([(1, "ann", 1), (1, "bob", 1), (1, "cat", -1), (2, "ann", -1), (3, "ann", 1), (3, "dan", 1)])
+
+
+def test_streaming_topic_counts_resume(spark):
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="counts-")
+    posts = [(1, 7, 1, "t", None, "b", base), (2, 8, 1, "t", None, "b", base)]
+    spark.createDataFrame(posts, SCHEMAS["posts"]).coalesce(1).write.parquet(f"{landing}/posts.parquet")
+
+    def comment(i, post, minutes):
+        return (i, post, 1, None, "x", None if minutes is None else base + datetime.timedelta(minutes=minutes))
+    first = [comment(1, 1, 5), comment(2, 1, 9), comment(3, 2, None)]
+    # Second file: a repeated row (id 2), a late comment, and one on a post that does not exist.
+    second = [comment(2, 1, 9), comment(4, 2, 1), comment(5, 99, 50)]
+    spark.createDataFrame(first, SCHEMAS["comments"]).coalesce(1).write.parquet(f"{landing}/comments.parquet/part=0")
+    S.streaming_topic_comment_counts(spark, landing, out_dir=out).collect()
+    spark.createDataFrame(second, SCHEMAS["comments"]).coalesce(1).write.parquet(f"{landing}/comments.parquet/part=1")
+    rows = {r.topic_id: (r.comments, r.last_comment_at.replace(tzinfo=datetime.timezone.utc)) for r in
+            S.streaming_topic_comment_counts(spark, landing, out_dir=out).collect()}
+    assert rows == {7: (2, base + datetime.timedelta(minutes=9)), 8: (2, base + datetime.timedelta(minutes=1))}
