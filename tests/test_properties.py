@@ -328,6 +328,7 @@ def test_streaming_topic_counts_resume(spark):
     spark.createDataFrame(first, SCHEMAS["comments"]).coalesce(1).write.parquet(f"{landing}/comments.parquet/part=0")
     S.streaming_topic_comment_counts(spark, landing, out_dir=out).collect()
     spark.createDataFrame(second, SCHEMAS["comments"]).coalesce(1).write.parquet(f"{landing}/comments.parquet/part=1")
-    rows = {r.topic_id: (r.comments, r.last_comment_at.replace(tzinfo=datetime.timezone.utc)) for r in
+    rows = {r.topic_id: (r.comments, r.last_comment_at.timestamp()) for r in
             S.streaming_topic_comment_counts(spark, landing, out_dir=out).collect()}
-    assert rows == {7: (2, base + datetime.timedelta(minutes=9)), 8: (2, base + datetime.timedelta(minutes=1))}
+    minute = datetime.timedelta(minutes=1)
+    assert rows == {7: (2, (base + 9 * minute).timestamp()), 8: (2, (base + minute).timestamp())}
