@@ -202,3 +202,13 @@ def test_single_rule_checks(spark):
     assert ids(I.check_unique(votes, "votes", ["user_id", "post_id"])) == [1, 2]
     assert ids(I.check_foreign_key(votes, "votes", "post_id", posts)) == [3]
     assert ids(I.check_exactly_one(posts, "posts", "url", "text_content")) == [1, 2]
+
+
+def test_global_situation_without_or_with_repeated_total(panel):
+    none = P.global_situation(panel.where(F.col("country_name") != "World"), 1990, 2016)
+    assert none.count() == 0 and none.columns[-2:] == ["closest_country", "closest_country_area"]
+    # A second, different World row in 2016 pairs with the 1990 row and gives a second target.
+    extra = panel.where((F.col("country_name") == "World") & (F.col("year") == 2016)) \
+        .withColumn("forest_area_sqkm", F.lit(741.0))
+    rows = sorted(tuple(r)[:5] for r in P.global_situation(panel.unionByName(extra), 1990, 2016).collect())
+    assert rows == [(1000.0, 700.0, -300.0, -30.0, "Alpha"), (1000.0, 741.0, -259.0, -25.9, "Alpha")]
