@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, url_reputation
+from tessera.llm import bpe, decontaminate, html_extract, quality, secret_scan, url_reputation
 from tessera.llm.url_reputation import Rule
 
 URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -15,6 +15,7 @@ URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("a
 #: The hosts of the page table are registered below the domains kept for examples.
 URL_SUFFIXES = ["example.com", "example.net", "example.org"]
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+LEAST_QUALITY = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,30 +31,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.token_digests(table(spark, data_dir, "documents"), rank_file(), SPECIAL_TOKENS, keep=["doc_id"])
 
 
+def opening(text: Column) -> Column:
+    """The first 60 characters with white space made even, as page headings show them."""
+    return F.trim(F.regexp_replace(F.substring(text, 1, 60), r"\s+", " "))
+
+
+def heading(source: Column) -> Column:
+    """The text of a page's first heading; '' if it has none."""
+    found = F.regexp_extract(source, r"(?s)<h1>(.*?)</h1>", 1)
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        found = F.replace(found, F.lit(entity), F.lit(char))
+    return F.trim(F.regexp_replace(found, r"\s+", " "))
+
+
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pages as (host, good).
 
-    A page shows the document that opens with the page's heading; it is good if all labels of
-    such documents say so: of high quality and not toxic.
+    A page shows the document that opens with the page's heading; it is good if most labels
+    of such documents say so: of high quality and not toxic.
     """
-    def opening(text):
-        return F.trim(F.regexp_replace(text, r"\s+", " "))
-
-    heading = F.regexp_extract("html", r"(?s)<h1>(.*?)</h1>", 1)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        heading = F.replace(heading, F.lit(entity), F.lit(char))
     labels = table(spark, data_dir, "labels").where("quality is not null")
-    known = (table(spark, data_dir, "documents").select("doc_id", opening(F.substring("text", 1, 60)).alias("opening"))
+    known = (table(spark, data_dir, "documents").select("doc_id", opening(F.col("text")).alias("opening"))
              .join(labels, "doc_id").where("opening <> ''").groupBy("opening")
-             .agg(F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")).alias("good")))
-    pages = table(spark, data_dir, "pages").select(url_reputation.host_of(F.col("url")).alias("host"), opening(heading).alias("opening"))
+             .agg(F.avg(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")).alias("share"))
+             .select("opening", (F.col("share") > 0.5).cast("int").alias("good")))
+    pages = table(spark, data_dir, "pages").select(url_reputation.host_of(F.col("url")).alias("host"), heading(F.col("html")).alias("opening"))
     return pages.join(known, "opening").select("host", "good")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by rule or by its host's reputation."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
-    judged = url_reputation.judge_urls(pages, page_outcomes(spark, data_dir), URL_RULES, URL_SUFFIXES, least_good=0.8)
+    judged = url_reputation.judge_urls(pages, page_outcomes(spark, data_dir), URL_RULES, URL_SUFFIXES, least_good=0.7)
     return judged.select("page_id", "host", "path", "rule", "verdict", "good_share")
 
 
@@ -62,3 +71,39 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.benchmark_overlap(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learnt from the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.train_quality(docs, table(spark, data_dir, "labels"))
+    scored = quality.score_quality(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(secret_scan.listed(known), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def labelled_pages(spark: SparkSession, data_dir: str, most: int = 500) -> DataFrame:
+    """Up to ``most`` pages as (html, main_text), where a document opens with the page's heading."""
+    pages = (table(spark, data_dir, "pages").orderBy(F.xxhash64("page_id", "url")).limit(most)
+             .select("html", heading(F.col("html")).alias("opening")).where("opening <> ''"))
+    docs = table(spark, data_dir, "documents").select(F.col("text").alias("main_text"), opening(F.col("text")).alias("opening"))
+    return docs.join(F.broadcast(pages), "opening").groupBy("html").agg(F.min("main_text").alias("main_text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    model = html_extract.train_extractor(labelled_pages(spark, data_dir))
+    found = html_extract.extract_text(table(spark, data_dir, "pages"), model, keep=["page_id", "url"])
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

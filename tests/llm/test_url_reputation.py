@@ -28,8 +28,8 @@ def test_rules_and_parts(spark):
 
 
 def test_few_pages_count_little(spark):
-    outcomes = spark.createDataFrame([("few.org", 0)] + [("many.org", 0)] * 200 + [(f"h{i}.com", i % 5 > 0) for i in range(300)],
-                                     "host string, good boolean").selectExpr("host", "cast(good as int) as good")
+    outcomes = spark.createDataFrame([("few.org", 0)] + [("many.org", 0)] * 200 + [(f"h{i}.com", int(i % 5 > 0)) for i in range(300)],
+                                     "host string, good int")
     share = {r.host: r.alpha / (r.alpha + r.beta) for r in reputation(outcomes, []).where("level = 'host'").collect()}
     assert share["many.org"] < share["few.org"] < 0.8 and share["many.org"] < 0.05
     empty = judge_urls(spark.createDataFrame([(1, "http://a.b/")], "page_id int, url string"), outcomes.limit(0), [])
