@@ -142,33 +142,26 @@ def cycle_members(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
     return loop.join(sizes, "mn").select("id", "cycle_length")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex id of its component.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the smallest
-    label among itself and its neighbours, then jumps to its label's label. Labels are
-    always vertices of the same component, so the jump is safe and shortens long paths.
-    Returns ``(vertex, component)``.
+    Each round a vertex takes the smallest label among its neighbours, hands it on to the
+    vertex that its old label names, and then jumps to its label's label. So whole trees of
+    labels merge at once and a chain of n links takes about log2(n) rounds, wherever its
+    smallest id lies. Rounds go on until no label changes. Returns ``(vertex, component)``.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
-    labels = both.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("mb")) \
-        .select("v", F.least("mb", "v").alias("label")).checkpoint(eager=True)
-    rounds = 0
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("label")).select("v", F.least("v", "label").alias("label"))
+    labels = labels.checkpoint()
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RoundLimitExceeded(f"component labelling did not finish within {max_rounds} rounds")
-        nbr = both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b") \
-            .groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl"))
-        spread = labels.join(nbr, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = spread.join(spread.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left") \
-            .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint(eager=True)
-        changed = jumped.join(labels.select("v", F.col("label").alias("old")), "v") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        near = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy(F.col("a").alias("v")).agg(F.min("label").alias("near"))
+        found = labels.join(near, "v").select("v", "label", F.least("label", "near").alias("new"))
+        handed = found.groupBy(F.col("label").alias("v")).agg(F.min("new").alias("handed"))
+        merged = found.join(handed, "v", "left").select("v", "label", F.least("new", "handed").alias("new"))
+        jump = merged.select(F.col("v").alias("new"), F.col("new").alias("next"))
+        merged = merged.join(jump, "new").select("v", F.col("label").alias("old"), F.least("new", "next").alias("label")).checkpoint()
+        labels = merged.select("v", "label")
+        if merged.where("old <> label").isEmpty():
+            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
