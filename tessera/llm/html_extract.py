@@ -134,8 +134,9 @@ class TreeModel:
     """Log potentials: what features say for content, and parent-child labels."""
 
     features: dict[str, float]
-    #: By parent's label, then child's: 0 boilerplate, 1 content.
-    edges: tuple[tuple[float, float], tuple[float, float]]
+    #: For elements with a telling name (0) and others (1), by the parent's label, then the child's:
+    #: 0 boilerplate, 1 content.
+    edges: tuple
 
     def evidence(self, e: Element) -> float:
         """Log odds for content from the element alone."""
@@ -144,12 +145,12 @@ class TreeModel:
 
     def marginals(self, page: Page) -> list[float]:
         """Each element's probability of being content, by messages up and down the tree."""
-        n, edges = len(page.elements), self.edges
+        n, edges = len(page.elements), [self.edges[plain(e)] for e in page.elements]
         own = [self.evidence(e) for e in page.elements]
         up = [(0.0, 0.0)] * n  # what an element and all below tell its parent, for either label
         below = [[0.0, o] for o in own]
         for i in range(n - 1, 0, -1):
-            up[i] = tuple(log_sum(edges[label][0] + below[i][0], edges[label][1] + below[i][1]) for label in (0, 1))
+            up[i] = tuple(log_sum(edges[i][label][0] + below[i][0], edges[i][label][1] + below[i][1]) for label in (0, 1))
             parent = below[page.elements[i].parent]
             parent[0] += up[i][0]
             parent[1] += up[i][1]
@@ -157,7 +158,7 @@ class TreeModel:
         for i in range(1, n):
             p = page.elements[i].parent
             rest = belief[p][0] - up[i][0], belief[p][1] - up[i][1]
-            belief[i] = tuple(below[i][label] + log_sum(rest[0] + edges[0][label], rest[1] + edges[1][label]) for label in (0, 1))
+            belief[i] = tuple(below[i][label] + log_sum(rest[0] + edges[i][0][label], rest[1] + edges[i][1][label]) for label in (0, 1))
         return [1 / (1 + math.exp(min(700.0, max(-700.0, b[0] - b[1])))) for b in belief]
 
 
@@ -165,6 +166,11 @@ def log_sum(a: float, b: float) -> float:
     return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
 
+def plain(e: Element) -> bool:
+    """Whether neither the element's name nor its class and id say what it is for."""
+    return PRIOR.keys().isdisjoint(e.features)
+
+
 def shape(e: Element) -> str:
     """How much text of its own an element has, and whether it is mostly links."""
     if not e.own:
@@ -180,7 +186,7 @@ def learn(pages: list[tuple[str, str]], weight: float = 1.0) -> TreeModel:
     """
     names = defaultdict(lambda: [1.0, 1.0], {k: list(v) for k, v in PRIOR.items()})
     # A wrapper that says nothing of its own nearly always takes after its parent.
-    pairs = [[50.0, 0.05], [0.2, 50.0]]
+    pairs = [[[50.0, 0.05], [25.0, 50.0]], [[50.0, 0.05], [0.2, 50.0]]]
     totals = [1.0, 1.0]
     for source, text in pages:
         page, lines = parse(source), {SPACE.sub(" ", line).strip() for line in text.split("\n")}
@@ -196,12 +202,12 @@ def learn(pages: list[tuple[str, str]], weight: float = 1.0) -> TreeModel:
             totals[1 - label] += weight
             for f in [*e.features, shape(e)]:
                 names[f][1 - label] += weight
-            if e.parent >= 0 and PRIOR.keys().isdisjoint(e.features):
-                pairs[labels[e.parent]][label] += weight
+            if e.parent >= 0:
+                pairs[plain(e)][labels[e.parent]][label] += weight
     share = math.log(totals[0] / totals[1])
     # Counts of one corpus shouldn't outvote what a name means: log odds are kept within bounds.
     odds = {k: max(-4.0, min(4.0, math.log(a / b) - share * (k not in PRIOR))) for k, (a, b) in names.items()}
-    edges = tuple(tuple(math.log(x / sum(row)) for x in row) for row in pairs)
+    edges = [[[math.log(x / sum(row)) for x in row] for row in kind] for kind in pairs]
     return TreeModel(odds, edges)
 
 

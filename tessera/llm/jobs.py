@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, html_extract, quality, secret_scan, url_reputation
+from tessera.llm import bpe, decontaminate, html_extract, jaccard_join, quality, secret_scan, url_reputation
 from tessera.llm.url_reputation import Rule
 
 URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -107,3 +107,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = html_extract.train_extractor(labelled_pages(spark, data_dir))
     found = html_extract.extract_text(table(spark, data_dir, "pages"), model, keep=["page_id", "url"])
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or in a chain."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents"), width=4, percent=85)

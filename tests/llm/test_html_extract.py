@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from tessera.llm.html_extract import extract_text, learn, parse
+from tessera.llm.html_extract import extract_text, learn, parse, plain
 
 PAGES = {
     "<html><body><nav><ul><li><a href=x>Home</a></ul></nav><article><h1>Title &amp; more</h1><p>One\n  two<br>three<p>Four <b>five</b>!</article>"
@@ -33,7 +33,7 @@ def test_marginals_equal_sums_over_all_labellings():
     own, total, content = [model.evidence(e) for e in page.elements], 0.0, [0.0] * n
     for labels in itertools.product((0, 1), repeat=n):
         weight = math.exp(sum(o * y for o, y in zip(own, labels)) + sum(
-            model.edges[labels[e.parent]][y] for e, y in zip(page.elements, labels) if e.parent >= 0))
+            model.edges[plain(e)][labels[e.parent]][y] for e, y in zip(page.elements, labels) if e.parent >= 0))
         total += weight
         for i, y in enumerate(labels):
             content[i] += weight * y
