@@ -1,18 +1,20 @@
 """Exact similarity join of documents by the Jaccard distance of their shingle sets.
 
-The distance is a metric, so distances to a pivot document bound those between others.
+The distance is a metric, so distances to a third point bound the distance of two documents.
 
 1. Similar documents share one of their rarest shingles (if at least p % of both sets are
-   shared, no p % of the rarest can all be missing). The documents that share such a shingle
-   with a pivot, the one with the smallest key, form its region. A document at the border of
-   several regions is copied into each, so similar documents always meet in one.
-2. Every document is measured against its region's pivot. Those within reach are linked to it,
+   shared, no p % of the rarest can all be missing). The documents that have such a shingle in
+   common with a pivot, the first of them, form its region. A document at the border of several
+   regions is copied into each, so similar documents always meet in one.
+2. Every document has a profile: how many of its shingles fall into each of 64 fixed classes.
+   Profiles never differ by more than the sets do, so most pairs are ruled out by them.
+3. What is left is measured against its region's pivot. Documents within reach are linked to it,
    and with that to each other: a region of copies costs one comparison per document.
-3. Only documents out of the pivot's reach can have links that aren't known yet. Each becomes a
-   pivot of its own for those whose distance to the first pivot differs from its own by no more
-   than the reach. Large regions are dealt out in blocks of bounded size.
+4. Only documents out of the pivot's reach can have links that aren't known yet. Each becomes a
+   pivot of its own for the region's others, in blocks of bounded size. Documents near the first
+   pivot take part only where others lie within twice the reach.
 
-Equal sets count as one document throughout, and links between sets are joined to components.
+Equal sets count as one document from step 2 on, and links between sets are joined to components.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ from tessera.llm.text_arrays import NON_SPACE, mix, pieces, shingles, with_text_
 from tessera.operators.graph import connected_components
 from tessera.session import shared_dir
 
-BLOCK = 500
+BLOCK = 2000
+CLASSES = 64
+#: Places in the filter that keeps most texts without links out of the shuffle.
+SLOTS = 1 << 20
 COMMON = 100_000
 
 
@@ -95,41 +100,88 @@ def shared_sizes(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat((pivot[at] == together).astype(np.int64), np.cumsum([0, *map(len, sets[:-1])]))
 
 
-def measure(pairs: DataFrame, width: int) -> DataFrame:
-    """(pivot, set_key, shared, total): sizes of intersection and union for each pair of texts."""
-    def compute(pivots, texts, pivot_keys, keys):
-        rows = []
-        for a, b, p, k in zip(shingle_sets(pivots, width), shingle_sets(texts, width), pivot_keys.to_pylist(), keys.to_pylist()):
+def profile(shingle_set: np.ndarray) -> bytes:
+    """How many shingles fall into each class, at most 255."""
+    return np.minimum(np.bincount((shingle_set % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES), 255).astype(np.uint8).tobytes()
+
+
+def least_distance(profiles: np.ndarray, sizes: np.ndarray, other: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """A lower bound of the Jaccard distance, row by row."""
+    apart = np.maximum(np.abs(profiles.astype(np.int16) - other).sum(axis=-1), np.abs(sizes - other_sizes))
+    return 2 * apart / (sizes + other_sizes + apart)
+
+
+def read_profiles(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16)
+
+
+def with_least_distance(pairs: DataFrame) -> DataFrame:
+    """(pivot, set_key, n_shingles, profile, bound) from members with their pivot's profile and size."""
+    def run(batches):
+        for b in batches:
+            bound = least_distance(read_profiles(b["profile"]), b["n_shingles"].to_numpy(), read_profiles(b["pivot_profile"]), b["pivot_n"].to_numpy())
+            yield pa.RecordBatch.from_arrays([*(b[c] for c in ("pivot", "set_key", "n_shingles", "profile")), pa.array(bound)],
+                                             names=["pivot", "set_key", "n_shingles", "profile", "bound"])
+
+    return pairs.mapInArrow(run, "pivot bigint, set_key bigint, n_shingles bigint, profile binary, bound double")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (src, dst) of set keys whose texts are similar; compares the whole sets."""
+    involved = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
+    first = rows.groupBy("set_key").agg(F.min("doc_id").alias("id")).join(involved, "set_key").select("id", "set_key").checkpoint()
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    slots = first.select(slot.alias("slot")).distinct()
+    some = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
+    texts = some.join(first.withColumnRenamed("id", "first"), F.col("id").eqNullSafe(F.col("first"))).select("set_key", "text")
+    both = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+
+    def compute(texts, others, keys, other_keys):
+        found = []
+        for a, b, k, m in zip(shingle_sets(texts, width), shingle_sets(others, width), keys.to_pylist(), other_keys.to_pylist()):
             same = int(shared_sizes(a, [b])[0]) if len(a) and len(b) else 0
             # A row with a repeated id can bring another text than the one the key stands for.
-            rows.append(same if set_key(a) == int(p) and set_key(b) == int(k) else None)
-            rows[-1] = rows[-1] if rows[-1] is None else {"shared": same, "total": len(a) + len(b) - same}
-        return [rows]
+            found.append(100 * same >= percent * (len(a) + len(b) - same) and set_key(a) == int(k) and set_key(b) == int(m))
+        return [found]
 
-    measured = with_text_columns(pairs, "sizes struct<shared:bigint,total:bigint>", compute, ["pivot_text", "text", "pivot", "set_key"], ["pivot", "set_key"])
-    return measured.where("sizes is not null").select("pivot", "set_key", "sizes.*")
+    return with_text_columns(both, "similar boolean", compute, ["src_text", "dst_text", "src", "dst"], ["src", "dst"]).where("similar").select("src", "dst")
 
 
-def links_in_block(percent: int, width: int):
-    """For a block of a region: links between documents out of the pivot's reach and others."""
+def candidates_in_block(percent: int):
+    """For a block of a region: pairs of a document out of the pivot's reach and another that may be similar."""
     reach = 1 - percent / 100 + 1e-9
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sets = [s for b in table.to_batches() for _, t in pieces(b, b["text"]) for s in shingle_sets(t, width)]
-        keys, left, distance = table["set_key"].to_pylist(), table["left"].to_numpy(), table["distance"].to_numpy()
-        size, found = np.array([len(s) for s in sets]), []
+        keys, left, near, bound, size = (table[c].to_numpy() for c in ("set_key", "left", "near", "bound", "n_shingles"))
+        profiles, found = read_profiles(table["profile"]), []
         right = np.flatnonzero(~left)
         for y in np.flatnonzero(left):
-            near = right[(np.abs(distance[right] - distance[y]) <= reach) & (100 * np.minimum(size[right], size[y]) >= percent * np.maximum(size[right], size[y]))]
-            near = [x for x in near if keys[x] != keys[y]]
-            same = shared_sizes(sets[y], [sets[x] for x in near])
-            found += [(keys[y], keys[x]) for x, s in zip(near, same) if 100 * s >= percent * (size[x] + size[y] - s)]
-        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+            # Two documents out of reach stand on both sides; one order of their keys is enough.
+            others = right[np.where(near[right], bound[y] <= 2 * reach, keys[right] > keys[y])]
+            close = others[least_distance(profiles[others], size[others], profiles[y], size[y]) <= reach]
+            found.append(np.stack([np.full(len(close), keys[y]), keys[close]]))
+        src, dst = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        return pa.table({"src": src, "dst": dst})
 
     return run
 
 
+def candidates_out_of_reach(members: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar although their region's pivot doesn't link them, as (src, dst)."""
+    reach = 1 - percent / 100 + 1e-9
+    members = members.join(near.select(F.col("src").alias("pivot"), F.col("dst").alias("set_key"), F.lit(True).alias("near")), ["pivot", "set_key"], "left") \
+        .withColumn("near", F.coalesce("near", F.lit(False)))
+    far = members.where("not near").groupBy("pivot").agg(F.count("*").alias("n_far"), F.min("bound").alias("nearest"))
+    taking = members.join(far, "pivot").where((~F.col("near")) | (F.col("nearest") <= 2 * reach))
+    sizes = taking.groupBy("pivot").agg(F.count("*").alias("n_all")).where("n_all > 1")
+    blocks = [F.ceil(F.col(n) / BLOCK).cast("int").alias(b) for n, b in (("n_far", "rows"), ("n_all", "columns"))]
+    taking = taking.join(sizes, "pivot").select(*members.columns, *blocks)
+    place = F.xxhash64("set_key")
+    left = taking.where("not near").withColumns({"left": F.lit(True), "row": F.pmod(place, "rows").cast("int"), "column": F.explode(F.sequence(F.lit(0), F.col("columns") - 1))})
+    right = taking.withColumns({"left": F.lit(False), "column": F.pmod(place, "columns").cast("int"), "row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1))})
+    return left.unionByName(right).groupBy("pivot", "row", "column").applyInArrow(candidates_in_block(percent), "src bigint, dst bigint").distinct()
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -144,42 +196,30 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def describe(texts):
         sets = shingle_sets(texts, width)
-        return [[len(s) for s in sets], [set_key(s) for s in sets], [rarest(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets]]
-
-    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, rare array<bigint>", describe, text, [doc_id])
-    rows = rows.withColumnRenamed(doc_id, "doc_id").checkpoint()
-    rare = rows.select("set_key", F.explode("rare").alias("shingle"))
-    pivots = rare.groupBy("shingle").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("other")).where("pivot <> other")
-    regions = rare.join(pivots.drop("other"), "shingle").select("pivot", "set_key").where("pivot <> set_key").distinct().checkpoint()
-
-    involved = regions.select("set_key").union(regions.select("pivot")).distinct()
-    first = rows.groupBy("set_key").agg(F.min("doc_id").alias("id")).join(involved, "set_key")
-    texts = docs.select(F.col(doc_id).alias("own id"), F.col(text).alias("text")).join(first, F.col("own id").eqNullSafe(F.col("id"))).select("set_key", "text")
-    pairs = regions.join(texts, "set_key").join(texts.select(F.col("set_key").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-    measured = measure(pairs, width).withColumn("far", F.expr(f"100 * shared < {percent} * total")) \
-        .withColumn("distance", 1 - F.col("shared") / F.col("total")).distinct().checkpoint()
-    links = measured.where("not far").select(F.col("pivot").alias("src"), F.col("set_key").alias("dst"))
-    links = links.unionByName(links_out_of_reach(measured, texts, width, percent))
+        # 40 bits of a shingle are enough to find regions; a chance meeting only costs a comparison.
+        rare = [(rarest(s, common.value, percent) >> np.uint64(24)).view(np.int64) if len(s) else [] for s in sets]
+        return [[len(s) for s in sets], [set_key(s) for s in sets], rare, [profile(s) for s in sets]]
+
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, rare array<bigint>, profile binary", describe, keep=["doc_id"])
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rare = rows.select("row", F.explode("rare").alias("shingle"))
+    pivots = rare.groupBy("shingle").agg(F.min("row").alias("pivot_row"), F.max("row").alias("other")).where("pivot_row <> other")
+    regions = rare.join(pivots.drop("other"), "shingle").select("pivot_row", "row").where("pivot_row <> row").distinct()
+    about = rows.select("row", "set_key", "n_shingles", "profile")
+    members = (regions.join(about, "row").join(about.toDF("pivot_row", "pivot", "pivot_n", "pivot_profile"), "pivot_row")
+               .where("pivot <> set_key").dropDuplicates(["pivot", "set_key"]))
+    members = with_least_distance(members).checkpoint()
+
+    close = members.where(F.col("bound") <= 1 - percent / 100 + 1e-9).select(F.col("pivot").alias("src"), F.col("set_key").alias("dst"))
+    near = similar_pairs(close, docs, rows, width, percent).checkpoint()
+    others = candidates_out_of_reach(members, near, percent).checkpoint()
+    links = near.unionByName(similar_pairs(others, docs, rows, width, percent))
 
     labels = connected_components(links)
-    named = rows.drop("rare").join(labels.withColumnRenamed("vertex", "set_key"), "set_key", "left") \
+    named = rows.select("doc_id", "set_key", "n_shingles").join(labels.withColumnRenamed("vertex", "set_key"), "set_key", "left") \
         .withColumn("component", F.coalesce("component", "set_key"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component").select(
         F.col("doc_id").alias(doc_id), "n_shingles",
         F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
-
-
-def links_out_of_reach(measured: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that the regions' first pivots don't show, as (src, dst)."""
-    far = measured.where("far").groupBy("pivot").agg(F.min("distance").alias("nearest"), F.count("*").alias("n_far"))
-    # Within reach of the pivot, only what lies near the edge can have links to the other side.
-    taking = measured.join(far, "pivot").where(F.col("far") | (F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9))
-    sizes = taking.groupBy("pivot").agg(F.count("*").alias("n_all")).where("n_all > 1")
-    taking = taking.join(sizes, "pivot").select(
-        "pivot", "set_key", "far", "distance", F.ceil(F.col("n_far") / BLOCK).cast("int").alias("rows"), F.ceil(F.col("n_all") / BLOCK).cast("int").alias("columns"))
-    place = F.xxhash64("set_key")
-    left = taking.where("far").withColumns({"left": F.lit(True), "row": F.pmod(place, F.col("rows")).cast("int"), "column": F.explode(F.sequence(F.lit(0), F.col("columns") - 1))})
-    right = taking.withColumns({"left": F.lit(False), "column": F.pmod(place, F.col("columns")).cast("int"), "row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1))})
-    cells = left.unionByName(right).select("pivot", "row", "column", "set_key", "left", "distance").join(texts, "set_key")
-    return cells.groupBy("pivot", "row", "column").applyInArrow(links_in_block(percent, width), "src bigint, dst bigint")
