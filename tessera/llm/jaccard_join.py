@@ -11,8 +11,10 @@ The distance is a metric, so distances to a third point bound the distance of tw
 3. What is left is measured against its region's pivot. Documents within reach are linked to it,
    and with that to each other: a region of copies costs one comparison per document.
 4. Only documents out of the pivot's reach can have links that aren't known yet. Each becomes a
-   pivot of its own for the region's others, in blocks of bounded size. Documents near the first
-   pivot take part only where others lie within twice the reach.
+   pivot of its own for the region's others. Documents near the first pivot take part only where
+   others lie within twice the reach. What profiles can't rule out is joined to smaller groups,
+   and these are compared exactly: a document linked to one of a component skips its others.
+   Large regions and groups are dealt out in blocks of bounded size.
 
 Equal sets count as one document from step 2 on, and links between sets are joined to components.
 """
@@ -28,8 +30,8 @@ from tessera.llm.text_arrays import NON_SPACE, mix, pieces, shingles, with_text_
 from tessera.operators.graph import connected_components
 from tessera.session import shared_dir
 
-BLOCK = 2000
-CLASSES = 64
+BLOCK = 1000
+CLASSES, FINE = 64, 512
 #: Places in the filter that keeps most texts without links out of the shuffle.
 SLOTS = 1 << 20
 COMMON = 100_000
@@ -107,7 +109,7 @@ def profile(shingle_set: np.ndarray) -> bytes:
 
 def least_distance(profiles: np.ndarray, sizes: np.ndarray, other: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
     """A lower bound of the Jaccard distance, row by row."""
-    apart = np.maximum(np.abs(profiles.astype(np.int16) - other).sum(axis=-1), np.abs(sizes - other_sizes))
+    apart = np.maximum(np.abs(profiles - other).sum(axis=-1), np.abs(sizes - other_sizes))
     return 2 * apart / (sizes + other_sizes + apart)
 
 
@@ -126,21 +128,23 @@ def with_least_distance(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "pivot bigint, set_key bigint, n_shingles bigint, profile binary, bound double")
 
 
+def texts_of(keys: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(set_key, text) for the given set keys; a repeated id can bring a wrong text, too."""
+    first = rows.groupBy("set_key").agg(F.min("doc_id").alias("first")).join(keys.distinct(), "set_key").select("first", "set_key").checkpoint()
+    slots = first.select(F.pmod(F.xxhash64("first"), F.lit(SLOTS)).alias("slot")).distinct()
+    some = docs.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))).join(F.broadcast(slots), "slot", "left_semi")
+    return some.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).select("set_key", "text")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (src, dst) of set keys whose texts are similar; compares the whole sets."""
-    involved = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
-    first = rows.groupBy("set_key").agg(F.min("doc_id").alias("id")).join(involved, "set_key").select("id", "set_key").checkpoint()
-    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
-    slots = first.select(slot.alias("slot")).distinct()
-    some = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    texts = some.join(first.withColumnRenamed("id", "first"), F.col("id").eqNullSafe(F.col("first"))).select("set_key", "text")
+    texts = texts_of(pairs.select(F.explode(F.array("src", "dst")).alias("set_key")), docs, rows)
     both = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
 
     def compute(texts, others, keys, other_keys):
         found = []
         for a, b, k, m in zip(shingle_sets(texts, width), shingle_sets(others, width), keys.to_pylist(), other_keys.to_pylist()):
             same = int(shared_sizes(a, [b])[0]) if len(a) and len(b) else 0
-            # A row with a repeated id can bring another text than the one the key stands for.
             found.append(100 * same >= percent * (len(a) + len(b) - same) and set_key(a) == int(k) and set_key(b) == int(m))
         return [found]
 
@@ -148,26 +152,62 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int
 
 
 def candidates_in_block(percent: int):
-    """For a block of a region: pairs of a document out of the pivot's reach and another that may be similar."""
+    """For a block of a region: joins documents out of the pivot's reach to all that may be similar.
+
+    The pairs it returns form a forest: two documents that may be similar are connected by them.
+    """
     reach = 1 - percent / 100 + 1e-9
 
     def run(table: pa.Table) -> pa.Table:
         keys, left, near, bound, size = (table[c].to_numpy() for c in ("set_key", "left", "near", "bound", "n_shingles"))
-        profiles, found = read_profiles(table["profile"]), []
+        profiles, (_, group), found = read_profiles(table["profile"]), np.unique(keys, return_inverse=True), []
         right = np.flatnonzero(~left)
         for y in np.flatnonzero(left):
             # Two documents out of reach stand on both sides; one order of their keys is enough.
-            others = right[np.where(near[right], bound[y] <= 2 * reach, keys[right] > keys[y])]
+            others = right[np.where(near[right], bound[y] <= 2 * reach, keys[right] > keys[y]) & (group[right] != group[y])]
             close = others[least_distance(profiles[others], size[others], profiles[y], size[y]) <= reach]
-            found.append(np.stack([np.full(len(close), keys[y]), keys[close]]))
-        src, dst = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        return pa.table({"src": src, "dst": dst})
+            groups, one = np.unique(group[close], return_index=True)
+            found += [(keys[y], k) for k in keys[close[one]]]
+            group[np.isin(group, groups)] = group[y]
+        return edge_table(found)
+
+    return run
+
+
+def edge_table(found: list) -> pa.Table:
+    src, dst = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"src": src, "dst": dst})
+
+
+def links_in_group(percent: int, width: int):
+    """For a group of documents, or two blocks of one: links that connect all similar ones."""
+    reach = 1 - percent / 100 + 1e-9
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [s for b in table.combine_chunks().to_batches() for _, t in pieces(b, b["text"]) for s in shingle_sets(t, width)]
+        keys, block = table["set_key"].to_numpy(), table["block"].to_numpy()
+        one_block = table["row"][0] == table["column"][0]
+        size, label, found = np.array([len(s) for s in sets]), np.arange(len(sets)), []
+        right_text = np.array([set_key(s) == k for s, k in zip(sets, keys)])
+        classes = np.stack([np.bincount((s % np.uint64(FINE)).astype(np.int64), minlength=FINE) for s in sets]).astype(np.int32)
+        for i in np.flatnonzero(right_text):
+            others = np.flatnonzero(right_text[:i] & (label[:i] != label[i]) & ((block[:i] != block[i]) | one_block))
+            bound = least_distance(classes[others], size[others], classes[i], size[i])
+            others = others[bound <= reach][np.argsort(bound[bound <= reach], kind="stable")]
+            while len(others):
+                j = others[0]
+                same = int(shared_sizes(sets[i], [sets[j]])[0])
+                if 100 * same >= percent * (size[i] + size[j] - same):
+                    found.append((keys[i], keys[j]))
+                    label[label == label[j]] = label[i]
+                others = others[1:][label[others[1:]] != label[i]]
+        return edge_table(found)
 
     return run
 
 
 def candidates_out_of_reach(members: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar although their region's pivot doesn't link them, as (src, dst)."""
+    """Pairs that connect all documents that may be similar but aren't linked by their region's pivot."""
     reach = 1 - percent / 100 + 1e-9
     members = members.join(near.select(F.col("src").alias("pivot"), F.col("dst").alias("set_key"), F.lit(True).alias("near")), ["pivot", "set_key"], "left") \
         .withColumn("near", F.coalesce("near", F.lit(False)))
@@ -182,6 +222,17 @@ def candidates_out_of_reach(members: DataFrame, near: DataFrame, percent: int) -
     return left.unionByName(right).groupBy("pivot", "row", "column").applyInArrow(candidates_in_block(percent), "src bigint, dst bigint").distinct()
 
 
+def links_of_candidates(candidates: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare exactly within each group that the candidates connect; returns links (src, dst)."""
+    groups = connected_components(candidates).select(F.col("vertex").alias("set_key"), F.col("component").alias("group"))
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    placed = placed.join(texts_of(groups.select("set_key"), docs, rows), "set_key") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = placed.select("group", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "set_key", "text")
+    return cells.groupBy("group", "row", "column").applyInArrow(links_in_group(percent, width), "src bigint, dst bigint")
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -214,7 +265,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     close = members.where(F.col("bound") <= 1 - percent / 100 + 1e-9).select(F.col("pivot").alias("src"), F.col("set_key").alias("dst"))
     near = similar_pairs(close, docs, rows, width, percent).checkpoint()
     others = candidates_out_of_reach(members, near, percent).checkpoint()
-    links = near.unionByName(similar_pairs(others, docs, rows, width, percent))
+    links = near.unionByName(links_of_candidates(others, docs, rows, width, percent))
 
     labels = connected_components(links)
     named = rows.select("doc_id", "set_key", "n_shingles").join(labels.withColumnRenamed("vertex", "set_key"), "set_key", "left") \
