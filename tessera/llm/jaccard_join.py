@@ -6,7 +6,7 @@ The distance is a metric, so distances to a third point bound the distance of tw
    shared, no p % of the rarest can all be missing). The documents that have such a shingle in
    common with a pivot, the first of them, form its region. A document at the border of several
    regions is copied into each, so similar documents always meet in one.
-2. Every document has a profile: how many of its shingles fall into each of 64 fixed classes.
+2. Every document has a profile: how many of its shingles fall into each of 256 fixed classes.
    Profiles never differ by more than the sets do, so most pairs are ruled out by them.
 3. What is left is measured against its region's pivot. Documents within reach are linked to it,
    and with that to each other: a region of copies costs one comparison per document.
@@ -31,7 +31,7 @@ from tessera.operators.graph import connected_components
 from tessera.session import shared_dir
 
 BLOCK = 1000
-CLASSES, FINE = 64, 512
+CLASSES, FINE = 256, 512
 #: Places in the filter that keeps most texts without links out of the shuffle.
 SLOTS = 1 << 20
 COMMON = 100_000

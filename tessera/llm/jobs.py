@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, html_extract, jaccard_join, quality, secret_scan, url_reputation
+from tessera.llm import bpe, decontaminate, html_extract, jaccard_join, quality, secret_scan, suffix_dedup, url_reputation
 from tessera.llm.url_reputation import Rule
 
 URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -112,3 +112,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, directly or in a chain."""
     return jaccard_join.similar_groups(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur again."""
+    return suffix_dedup.remove_repeats(table(spark, data_dir, "documents"), keep=["doc_id"])
