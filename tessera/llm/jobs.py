@@ -99,7 +99,8 @@ def labelled_pages(spark: SparkSession, data_dir: str, most: int = 500) -> DataF
     pages = (table(spark, data_dir, "pages").orderBy(F.xxhash64("page_id", "url")).limit(most)
              .select("html", heading(F.col("html")).alias("opening")).where("opening <> ''"))
     docs = table(spark, data_dir, "documents").select(F.col("text").alias("main_text"), opening(F.col("text")).alias("opening"))
-    return docs.join(F.broadcast(pages), "opening").groupBy("html").agg(F.min("main_text").alias("main_text"))
+    docs = docs.join(F.broadcast(pages.select("opening").distinct()), "opening", "left_semi")
+    return pages.join(docs.groupBy("opening").agg(F.min("main_text").alias("main_text")), "opening").select("html", "main_text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
