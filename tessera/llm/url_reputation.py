@@ -126,10 +126,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], suffixe
     judged = pages.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("page"), host_of(F.col(url)).alias("host"),
                           path_of(F.col(url)).alias("path"))
     hosts = with_levels(judged.select("host").distinct(), list(suffixes))
-    for level in (*LEVELS, ""):
+    for level in LEVELS:
         own = learned.where(F.col("level") == level).select(F.col("host").alias("name"), F.col("estimate").alias(f"by {level}"))
-        hosts = hosts.join(own, (hosts[level] if level else F.lit("")) == own["name"], "left").drop("name")
-    hosts = hosts.select("host", F.coalesce("by host", "by domain", "by suffix", "by ").alias("estimate"))
+        hosts = hosts.join(own, hosts[level] == own["name"], "left").drop("name")
+    web = learned.where("level = ''").select("estimate.*").first()
+    web = F.struct(F.lit(web.share).alias("share"), F.lit(web.bound).alias("bound"))
+    hosts = hosts.select("host", F.coalesce("by host", "by domain", "by suffix", web).alias("estimate"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return (judged.join(hosts, "host").withColumn("found", rule)
             .select("page.*", "host", "path", F.col("found.rule").alias("rule"), F.col("estimate.share").alias("good_share"),
