@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 def round2(x: Column, as_double: bool = True) -> Column:
     """Round a double to 15 significant digits, then half away from zero to 2 decimals.
 
-    NULL, NaN, infinities and magnitudes of 1e20 or more give NULL.
+    From 1e15 on, 15 digits leave no decimals to round, so the value with these digits is
+    returned. NULL, NaN and infinities give NULL, and so do decimals of 1e20 or more.
     """
     as_decimal = F.format_string("%.14e", x).try_cast("decimal(38,18)")
     rounded = F.round(as_decimal, 2)
-    return rounded.cast("double") if as_double else rounded
+    large = (F.abs(x) >= 1e15) & (F.abs(x) < float("inf"))
+    return F.when(large, F.format_string("%.14e", x).cast("double")).otherwise(rounded.cast("double")) if as_double else rounded
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -225,7 +225,7 @@ def table_counts(tables: dict[str, DataFrame], names=("users", "topics", "posts"
         df = tables[name]
         per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(per_row.agg(
-            F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct("id").alias("distinct_ids")).select(
             F.lit(name).alias("table_name"), "rows", "distinct_rows", "distinct_ids"))
     out = parts[0]

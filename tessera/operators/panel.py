@@ -7,8 +7,7 @@ so entities missing a year drop out and repeated (code, year) rows multiply, exa
 the SQL formulation of the reports does. The total row (``'World'``) is a stored entity,
 not a computed rollup.
 
-Every operator takes and returns DataFrames; nothing is collected except the handful of
-target values in :func:`nearest_entity`, whose number is checked first.
+Every operator takes and returns DataFrames; nothing is collected.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.bands import BAND_LABELS, band_rank, share_band
 from tessera.functions.numeric import percent, rounded_difference
+from tessera.session import shared_dir
 
 SQ_MI_TO_SQ_KM = 2.59
 TOTAL_NAME = "World"
@@ -97,68 +97,54 @@ def total_change(panel: DataFrame, t0: int, t1: int, total_name: str = TOTAL_NAM
         F.abs(change).alias("target"))
 
 
-MAX_TARGETS_PER_PASS = 256
-
-
-def nearest_entity(candidates: DataFrame, targets: list, value_col: str = "total_area_sqkm",
+def nearest_entity(candidates: DataFrame, targets: DataFrame, value_col: str = "total_area_sqkm",
                    key_col: str = "country_code", name_col: str = "country_name") -> DataFrame:
-    """For each target value, the candidate whose value is nearest, on either side.
+    """For each distinct ``target``, the candidate whose value is nearest, on either side.
 
-    Ties go to the smaller key. Each group of up to ``MAX_TARGETS_PER_PASS`` targets is one
-    aggregation pass over the candidates (map-side partial minimum per target), so the
-    candidates are never paired with the targets row by row. Returns
-    ``(target_idx, key, name, value)`` with one row per target that has a candidate.
-    """
-    results = []
-    for start in range(0, len(targets), MAX_TARGETS_PER_PASS):
-        chunk = targets[start:start + MAX_TARGETS_PER_PASS]
-        best = []
-        for i, target in enumerate(chunk):
-            diff = F.abs(F.col(value_col) - F.lit(target).cast("double"))
-            best.append(F.min(F.struct(diff.isNull().alias("nodiff"), diff.alias("diff"),
-                                       F.col(key_col).alias("key"), F.col(name_col).alias("name"),
-                                       F.col(value_col).alias("value"))).alias(f"t{start + i}"))
-        agg = candidates.agg(*best)
-        stacked = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(start + i).alias("target_idx"), F.col(f"t{start + i}").alias("best"))
-            for i in range(len(chunk))])).alias("e"))
-        results.append(stacked.where(F.col("e.best").isNotNull()).select(
-            "e.target_idx", F.col("e.best.key").alias("key"), F.col("e.best.name").alias("name"),
-            F.col("e.best.value").alias("value")))
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out
-
-
-def global_situation(panel: DataFrame, t0: int, t1: int, total_name: str = TOTAL_NAME,
-                     max_targets: int = 4096) -> DataFrame:
-    """Total-row change plus the entity whose land area is nearest to its magnitude.
-
-    The total row normally appears once per year, so there is one target; their number is
-    counted (bounded by ``max_targets``) before the distinct targets go to the driver.
+    Ties go to the smaller key; a NULL target takes the smallest key of all. Targets and
+    candidates are sorted together over many tasks, and each target looks at its neighbours on
+    both sides. Where those lie in another partition, they come from a table with one row per
+    partition. Returns ``(target, key, name, value)``, one row per target if there are candidates.
     """
+    shared_dir(candidates.sparkSession)
+    entity = F.struct(F.col(key_col).alias("key"), F.col(name_col).alias("name"), F.col(value_col).alias("value"))
+    values = candidates.groupBy(F.col(value_col).cast("double").alias("at")).agg(F.min(entity).alias("entity"))
+    wanted = targets.select(F.col("target").cast("double").alias("at"), F.lit(None).cast(values.schema["entity"].dataType).alias("entity"),
+                            F.lit(True).alias("wanted")).distinct()
+    placed = values.withColumn("wanted", F.lit(False)).unionByName(wanted).repartitionByRange("at") \
+        .withColumn("part", F.spark_partition_id()).checkpoint()
+    known = F.col("entity").isNotNull()
+    ends = placed.where(known).groupBy("part").agg(F.min_by("entity", "at").alias("first"), F.max_by("entity", "at").alias("last"))
+    parts = placed.select("part").distinct().join(ends, "part", "left")
+    order = Window.partitionBy(F.lit(0)).orderBy("part")  # one row per partition
+    parts = parts.select("part", F.last("last", True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                         F.first("first", True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    near = Window.partitionBy("part").orderBy("at")
+    beside = placed.withColumns({"below": F.last("entity", True).over(near.rangeBetween(Window.unboundedPreceding, 0)),
+                                 "above": F.first("entity", True).over(near.rangeBetween(0, Window.unboundedFollowing))})
+    beside = beside.where("wanted and at is not null").join(parts, "part")
+
+    def choice(side):
+        return F.when(side.isNotNull(), F.struct(F.abs(side["value"] - F.col("at")).alias("apart"), side["key"].alias("key"),
+                                                 side["name"].alias("name"), side["value"].alias("value")))
+
+    best = F.least(choice(F.coalesce("below", "before")), choice(F.coalesce("above", "after")))
+    found = beside.select(F.col("at").alias("target"), best.alias("best")).where("best is not null").select("target", "best.key", "best.name", "best.value")
+    unknown = wanted.where("at is null").select(F.col("at").alias("target"), F.lit(1).alias("one")) \
+        .join(candidates.agg(F.min(entity).alias("best"), F.lit(1).alias("one")), "one").where("best is not null")
+    return found.unionByName(unknown.select("target", "best.key", "best.name", "best.value"))
+
+
+def global_situation(panel: DataFrame, t0: int, t1: int, total_name: str = TOTAL_NAME) -> DataFrame:
+    """Total-row change plus the entity whose land area is nearest to its magnitude."""
     totals = total_change(panel, t0, t1, total_name)
     candidates = panel.where(
         (F.col("year") == F.lit(t1)) & F.col("country_name").isNotNull()
         & (F.col("country_name") != F.lit(total_name)) & F.col("total_area_sqkm").isNotNull())
-    distinct_targets = totals.select("target").distinct()
-    rows = distinct_targets.limit(max_targets + 1).collect()
-    if len(rows) > max_targets:
-        raise ValueError(f"more than {max_targets} distinct total rows; the total entity must be unique per year")
-    cols = [f"forest_area_{t0}", f"forest_area_{t1}", "forest_area_change", "percent_change",
-            "closest_country", "closest_country_area"]
-    spark = panel.sparkSession
-    if not rows:
-        return totals.select(*cols[:4], F.lit(None).cast("string").alias(cols[4]),
-                             F.lit(None).cast("double").alias(cols[5])).limit(0)
-    targets = [r["target"] for r in rows]
-    best = nearest_entity(candidates, targets)
-    index = spark.createDataFrame([(i, t) for i, t in enumerate(targets)], "target_idx int, target double")
-    matched = F.broadcast(index.join(best, "target_idx"))
-    return totals.join(matched, totals["target"].eqNullSafe(matched["target"]), "inner").select(
-        *[totals[c] for c in cols[:4]], F.col("name").alias("closest_country"),
-        F.col("value").alias("closest_country_area"))
+    matched = nearest_entity(candidates, totals.select("target")).withColumnRenamed("target", "matched")
+    return totals.join(matched, totals["target"].eqNullSafe(F.col("matched"))).select(
+        f"forest_area_{t0}", f"forest_area_{t1}", "forest_area_change", "percent_change",
+        F.col("name").alias("closest_country"), F.col("value").alias("closest_country_area"))
 
 
 def _cohort(pairs: DataFrame) -> DataFrame:
@@ -259,12 +245,12 @@ def band_counts(panel: DataFrame, t1: int, total_name: str = TOTAL_NAME) -> Data
 def count_above_benchmark(panel: DataFrame, t1: int, benchmark: str, total_name: str = TOTAL_NAME) -> DataFrame:
     """One row: how many final-year entities have a share strictly above the benchmark's.
 
-    The benchmark share is a scalar subquery, so a missing benchmark counts 0 and a
-    duplicated one fails the query instead of double-counting.
+    The benchmark share is a scalar subquery, so a missing benchmark counts 0; if its
+    row is repeated with several shares, the highest one counts.
     """
     rows = final_year_shares(panel, t1, total_name)
     bench = panel.where((F.col("year") == F.lit(t1)) & (F.col("country_name") == F.lit(benchmark))) \
-                 .select("percent_forest").scalar()
+                 .select(F.max("percent_forest")).scalar()
     return rows.agg(F.count_if(F.col("percent_forest") > bench).alias("above"))
 
 

@@ -7,11 +7,13 @@ tables and report their counts); :func:`forum_incremental_load` appends a second
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import normalize as N
-from tessera.session import run_folder
+from tessera.session import path_exists, run_folder
 from tessera.sources.schemas import FORUM_TABLES, LEGACY_TABLES, SCHEMAS
 from tessera.sources.sinks import read_table_set, write_table_set
 from tessera.sources.tables import load_tables
@@ -107,9 +109,15 @@ def table_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def forum_migration(spark: SparkSession, data_dir: str, as_of=N.AS_OF, on_violation: str = "quarantine",
                     out_dir: str | None = None) -> DataFrame:
-    """The whole migration job; returns the written tables' row counts."""
+    """The whole migration job; returns the written tables' row counts.
+
+    A run that was stopped can be started again: if ``out_dir`` exists, all five tables are loaded
+    from key 1 into a new folder below it, and what is there stays as it is.
+    """
     bp, bc = _legacy(spark, data_dir)
     location = out_dir or run_folder(spark, "forum_migration")
+    if path_exists(spark, location):
+        location = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     paths = run_migration(bp, bc, location, as_of, on_violation)
     return table_row_counts(spark, paths)
 

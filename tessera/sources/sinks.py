@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import shared_dir
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast ``df`` to a declared schema; columns missing from ``df`` become NULL."""
@@ -30,7 +32,9 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     Commas and quotes inside values are quoted. Returns the report read back as text
     columns, which is how a spreadsheet or ``psql`` would see it.
     """
-    (df.coalesce(1).write.mode("errorifexists")
+    shared_dir(df.sparkSession)
+    # The checkpoint keeps the report's own work out of the one task that writes the file.
+    (df.checkpoint().coalesce(1).write.mode("errorifexists")
        .option("header", "true").option("nullValue", "").option("emptyValue", '""')
        .option("quoteAll", "false").option("escape", '"')
        .csv(path))
@@ -40,11 +44,11 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet table partitioned by ``partition_cols``; returns it read back.
 
-    Rows are first hash-partitioned on the partition columns so that each output
-    directory gets few large files instead of one file per task.
+    Rows are first gathered by the partition columns, so that each output directory gets few
+    large files instead of one file per task; large partitions are split over several tasks.
     """
     cols = list(partition_cols)
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
