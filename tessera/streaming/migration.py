@@ -6,7 +6,8 @@ micro-batch is applied as an incremental load: new names get keys after the larg
 stored key, posts and comments keep their source ids, votes are unwound from the posts'
 voter lists, and rows already present are skipped. Replaying a batch after a failure is
 therefore a no-op, which makes the sink idempotent. Comments whose post has not arrived
-yet are dropped, as in a batch load.
+yet wait in a side table and are loaded with the batch that brings the post, so the order
+of arrival does not matter.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ def legacy_stream(spark: SparkSession, landing_dir: str, pattern: str = "bad_{po
     return src.select("*", kind.alias("kind"))
 
 
-def migration_batch_writer(paths: dict[str, str], as_of=N.AS_OF):
-    """foreachBatch sink applying one micro-batch of legacy rows to the stored tables."""
+def migration_batch_writer(paths: dict[str, str], waiting: str, as_of=N.AS_OF):
+    """foreachBatch sink applying one micro-batch of legacy rows to the stored tables.
+
+    ``waiting`` is the table of comments without a post so far. Rows stay in it after their
+    post came: comments that are stored already are skipped, so a replayed batch finds them again.
+    """
     post_cols = SCHEMAS["bad_posts"].fieldNames()
     comment_cols = SCHEMAS["bad_comments"].fieldNames()
 
@@ -40,7 +45,13 @@ def migration_batch_writer(paths: dict[str, str], as_of=N.AS_OF):
         rows = batch.checkpoint(eager=True)
         posts = rows.where(F.col("kind") == "post").select(post_cols)
         comments = rows.where(F.col("kind") == "comment").select(comment_cols)
-        append_increment(batch.sparkSession, paths, posts, comments, as_of)
+        spark = batch.sparkSession
+        due = (spark.read.schema(SCHEMAS["bad_comments"]).parquet(waiting)
+               .join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi").select(comment_cols))
+        append_increment(spark, paths, posts, comments.unionByName(due).dropDuplicates(["id"]), as_of)
+        stored = spark.read.schema(SCHEMAS["posts"]).parquet(paths["posts"]).select(F.col("id").alias("post_id"))
+        early = comments.where("post_id is not null").join(stored, "post_id", "left_anti")
+        early.select(comment_cols).write.mode("append").parquet(waiting)
     return apply
 
 
@@ -51,7 +62,10 @@ def streaming_forum_migration(spark: SparkSession, data_dir: str, out_dir: str |
     paths = {name: f"{location}/{name}" for name in FORUM_TABLES}
     if not path_exists(spark, paths["users"]):
         create_tables(spark, {name: SCHEMAS[name] for name in FORUM_TABLES}, location)
-    query = (legacy_stream(spark, data_dir).writeStream.foreachBatch(migration_batch_writer(paths, as_of))
+    waiting = f"{location}/waiting_comments"
+    if not path_exists(spark, waiting):
+        create_tables(spark, {"waiting_comments": SCHEMAS["bad_comments"]}, location)
+    query = (legacy_stream(spark, data_dir).writeStream.foreachBatch(migration_batch_writer(paths, waiting, as_of))
              .option("checkpointLocation", f"{location}/_checkpoint")
              .trigger(**(trigger or {"availableNow": True})).start())
     if trigger is None or trigger.get("availableNow"):

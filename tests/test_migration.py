@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tessera.operators import normalize as N
 from tessera.plans import forum_migration as M
 from tessera.plans import oracle_sql
-from tessera.sources.schemas import SCHEMAS
+from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
+from tessera.streaming.migration import streaming_forum_migration
 from tests.compare import assert_same_rows, duck
 
 JOBS = ["migrate_users", "migrate_topics", "migrate_posts", "migrate_comments", "migrate_votes",
@@ -112,3 +113,27 @@ def test_incremental_load_is_idempotent_and_continues_keys(spark, sf001, tmp_pat
     assert users.count() == users.select("username").distinct().count()
     votes = spark.read.parquet(paths["votes"])
     assert votes.count() == votes.select("post_id", "user_id").distinct().count()
+
+
+def test_stream_keeps_comments_that_come_before_their_post(spark, tmp_path):
+    bp, bc = _legacy(spark)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for name, df in (("bad_comments", bc), ("bad_posts", bp)):
+        df.toPandas().to_parquet(landing / f"{name}.parquet", index=False)
+        streaming_forum_migration(spark, str(landing), out_dir=out)
+    # A second file of posts brings a row that is stored already; nothing may be added twice.
+    bp.where("id = 1").toPandas().to_parquet(landing / "bad_posts_again.parquet", index=False)
+    streaming_forum_migration(spark, str(landing), out_dir=out)
+
+    def content(t):
+        users = t["users"].select(F.col("id").alias("user_id"), "username")
+        return {"users": sorted(r.username for r in t["users"].collect()),
+                "topics": sorted(r.name for r in t["topics"].collect()),
+                "posts": sorted(r.id for r in t["posts"].collect()),
+                "comments": sorted(tuple(r) for r in t["comments"].join(users, "user_id").select("id", "post_id", "username", "text_content").collect()),
+                "votes": sorted(tuple(r) for r in t["votes"].join(users, "user_id").select("post_id", "username", "value").collect())}
+
+    streamed = {name: spark.read.parquet(f"{out}/{name}") for name in FORUM_TABLES}
+    expected = content(N.migrate(bp, bc))
+    assert content(streamed) == expected and expected["comments"]
