@@ -5,7 +5,8 @@ The distance is a metric, so distances to a third point bound the distance of tw
 1. Similar documents share one of their rarest shingles (if at least p % of both sets are
    shared, no p % of the rarest can all be missing). The documents that have such a shingle in
    common with a pivot, the first of them, form its region. A document at the border of several
-   regions is copied into each, so similar documents always meet in one.
+   regions is copied into each, so similar documents always meet in one. Members that no other
+   member matches in size are left out before profiles move.
 2. Every document has a profile: how many of its shingles fall into each of 256 fixed classes.
    Profiles never differ by more than the sets do, so most pairs are ruled out by them.
 3. What is left is measured against its region's pivot. Documents within reach are linked to it,
@@ -21,9 +22,11 @@ Equal sets count as one document from step 2 on, and links between sets are join
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.text_arrays import NON_SPACE, mix, pieces, shingles, with_text_columns, word_hashes
@@ -84,13 +87,18 @@ def common_shingles(docs: DataFrame, text: str, width: int, most: int = COMMON)
 
 
 def rarest(shingle_set: np.ndarray, common: dict[str, np.ndarray], percent: int) -> np.ndarray:
-    """As many of the rarest shingles as must hold one that any similar set has, too."""
+    """Marks of as many of the rarest shingles as must hold one that any similar set has, too.
+
+    40 bits of a shingle are enough to find regions; a chance meeting only costs a comparison.
+    The marks of common shingles are negative.
+    """
     need = len(shingle_set) - -(-percent * len(shingle_set) // 100) + 1
+    marks = (shingle_set >> np.uint64(24)).view(np.int64)
     if not len(common["shingle"]):
-        return shingle_set[:need]
+        return marks[:need]
     at = np.minimum(np.searchsorted(common["shingle"], shingle_set), len(common["shingle"]) - 1)
     counts = np.where(common["shingle"][at] == shingle_set, common["n"][at], 0)
-    return shingle_set[np.argsort(counts, kind="stable")[:need]]
+    return np.where(counts > 0, ~marks, marks)[np.argsort(counts, kind="stable")[:need]]
 
 
 def shared_sizes(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -117,15 +125,45 @@ def read_profiles(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16)
 
 
-def with_least_distance(pairs: DataFrame) -> DataFrame:
-    """(pivot, set_key, n_shingles, profile, bound) from members with their pivot's profile and size."""
+def regions_of(rare: DataFrame) -> DataFrame:
+    """(pivot, pivot_n, set_key, n_shingles): each set with the first set that has one of its ``mark``s, too.
+
+    A common shingle can be in any share of all documents, so its pivot is found by partial
+    aggregation and sent to where the documents are; there are at most ``COMMON`` such shingles.
+    """
+    one = F.struct("set_key", "n_shingles")
+    so_far = Window.partitionBy("mark").orderBy("set_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    common = rare.where("mark < 0")
+    pivots = common.groupBy("mark").agg(F.min(one).alias("first"))
+    met = rare.where("mark >= 0").withColumn("first", F.first(one).over(so_far)).unionByName(common.join(F.broadcast(pivots), "mark"))
+    return (met.where("first.set_key <> set_key")
+            .select(F.col("first.set_key").alias("pivot"), F.col("first.n_shingles").alias("pivot_n"), "set_key", "n_shingles").distinct())
+
+
+def with_matching_size(regions: DataFrame, percent: int) -> DataFrame:
+    """The members that may be similar to their pivot or to another member, judged by size.
+
+    Sizes of similar sets lie in the same or in neighbouring steps of a logarithmic scale.
+    """
+    step = max(-math.log(percent / 100), 1e-6) * (1 + 1e-9)
+    sized = regions.withColumn("step", F.floor(F.log("n_shingles") / step))
+    like_pivot = 100 * F.least("n_shingles", "pivot_n") >= percent * F.greatest("n_shingles", "pivot_n")
+    around = (sized.groupBy("pivot", "step").agg(F.count("*").alias("n"))
+              .select("pivot", "n", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"))
+              .groupBy("pivot", "step").agg(F.sum("n").alias("n")).where("n > 1").drop("n"))
+    return sized.where(like_pivot).unionByName(sized.where(~like_pivot).join(around, ["pivot", "step"], "left_semi")).drop("step")
+
+
+def with_least_distance(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(pivot, set_key, n_shingles, bound): the least distance from the pivot that the profiles allow."""
     def run(batches):
         for b in batches:
             bound = least_distance(read_profiles(b["profile"]), b["n_shingles"].to_numpy(), read_profiles(b["pivot_profile"]), b["pivot_n"].to_numpy())
-            yield pa.RecordBatch.from_arrays([*(b[c] for c in ("pivot", "set_key", "n_shingles", "profile")), pa.array(bound)],
-                                             names=["pivot", "set_key", "n_shingles", "profile", "bound"])
+            yield pa.RecordBatch.from_arrays([*(b[c] for c in ("pivot", "set_key", "n_shingles")), pa.array(bound)],
+                                             names=["pivot", "set_key", "n_shingles", "bound"])
 
-    return pairs.mapInArrow(run, "pivot bigint, set_key bigint, n_shingles bigint, profile binary, bound double")
+    both = members.join(profiles, "set_key").join(profiles.toDF("pivot", "pivot_profile"), "pivot")
+    return both.mapInArrow(run, "pivot bigint, set_key bigint, n_shingles bigint, bound double")
 
 
 def texts_of(keys: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -160,8 +198,8 @@ def candidates_in_block(percent: int):
 
     def run(table: pa.Table) -> pa.Table:
         keys, left, near, bound, size = (table[c].to_numpy() for c in ("set_key", "left", "near", "bound", "n_shingles"))
-        profiles, (_, group), found = read_profiles(table["profile"]), np.unique(keys, return_inverse=True), []
-        right = np.flatnonzero(~left)
+        profiles, group, found = read_profiles(table["profile"]), np.arange(len(keys)), []
+        right = np.flatnonzero(table["right"].to_numpy())
         for y in np.flatnonzero(left):
             # Two documents out of reach stand on both sides; one order of their keys is enough.
             others = right[np.where(near[right], bound[y] <= 2 * reach, keys[right] > keys[y]) & (group[right] != group[y])]
@@ -206,7 +244,7 @@ def links_in_group(percent: int, width: int):
     return run
 
 
-def candidates_out_of_reach(members: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+def candidates_out_of_reach(members: DataFrame, near: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Pairs that connect all documents that may be similar but aren't linked by their region's pivot."""
     reach = 1 - percent / 100 + 1e-9
     members = members.join(near.select(F.col("src").alias("pivot"), F.col("dst").alias("set_key"), F.lit(True).alias("near")), ["pivot", "set_key"], "left") \
@@ -216,10 +254,16 @@ def candidates_out_of_reach(members: DataFrame, near: DataFrame, percent: int) -
     sizes = taking.groupBy("pivot").agg(F.count("*").alias("n_all")).where("n_all > 1")
     blocks = [F.ceil(F.col(n) / BLOCK).cast("int").alias(b) for n, b in (("n_far", "rows"), ("n_all", "columns"))]
     taking = taking.join(sizes, "pivot").select(*members.columns, *blocks)
+    # A cell compares one block of the documents out of reach (left) with one block of all (right).
     place = F.xxhash64("set_key")
-    left = taking.where("not near").withColumns({"left": F.lit(True), "row": F.pmod(place, "rows").cast("int"), "column": F.explode(F.sequence(F.lit(0), F.col("columns") - 1))})
-    right = taking.withColumns({"left": F.lit(False), "column": F.pmod(place, "columns").cast("int"), "row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1))})
-    return left.unionByName(right).groupBy("pivot", "row", "column").applyInArrow(candidates_in_block(percent), "src bigint, dst bigint").distinct()
+    row, column = F.pmod(place, "rows").cast("int"), F.pmod(place, "columns").cast("int")
+    as_left = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.struct(
+        row.alias("row"), c.alias("column"), F.lit(True).alias("left"), (c == column).alias("right")))
+    as_right = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(
+        r.alias("row"), column.alias("column"), F.lit(False).alias("left"), F.lit(True).alias("right")))
+    cells = F.when(F.col("near"), as_right).otherwise(F.concat(as_left, F.filter(as_right, lambda cell: cell["row"] != row)))
+    placed = taking.join(profiles, "set_key").select(*members.columns, "profile", F.inline(cells))
+    return placed.groupBy("pivot", "row", "column").applyInArrow(candidates_in_block(percent), "src bigint, dst bigint").distinct()
 
 
 def links_of_candidates(candidates: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -245,26 +289,25 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared_dir(spark)
     common = spark.sparkContext.broadcast(common_shingles(docs, text, width))
 
+    seen = set()
+
     def describe(texts):
         sets = shingle_sets(texts, width)
-        # 40 bits of a shingle are enough to find regions; a chance meeting only costs a comparison.
-        rare = [(rarest(s, common.value, percent) >> np.uint64(24)).view(np.int64) if len(s) else [] for s in sets]
-        return [[len(s) for s in sets], [set_key(s) for s in sets], rare, [profile(s) for s in sets]]
+        keys, rare = [set_key(s) for s in sets], []
+        for key, s in zip(keys, sets):  # of equal sets, each task sends one on
+            rare.append(rarest(s, common.value, percent) if len(s) and key not in seen else None)
+            seen.add(key)
+        return [[len(s) for s in sets], keys, rare, [None if r is None else profile(s) for r, s in zip(rare, sets)]]
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, rare array<bigint>, profile binary", describe, keep=["doc_id"])
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = rows.select("row", F.explode("rare").alias("shingle"))
-    pivots = rare.groupBy("shingle").agg(F.min("row").alias("pivot_row"), F.max("row").alias("other")).where("pivot_row <> other")
-    regions = rare.join(pivots.drop("other"), "shingle").select("pivot_row", "row").where("pivot_row <> row").distinct()
-    about = rows.select("row", "set_key", "n_shingles", "profile")
-    members = (regions.join(about, "row").join(about.toDF("pivot_row", "pivot", "pivot_n", "pivot_profile"), "pivot_row")
-               .where("pivot <> set_key").dropDuplicates(["pivot", "set_key"]))
-    members = with_least_distance(members).checkpoint()
+    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, rare array<bigint>, profile binary", describe, keep=["doc_id"]).checkpoint()
+    profiles = rows.where("profile is not null").select("set_key", "profile").dropDuplicates(["set_key"])
+    regions = regions_of(rows.select("set_key", "n_shingles", F.explode("rare").alias("mark")))
+    members = with_least_distance(with_matching_size(regions, percent), profiles).checkpoint()
 
     close = members.where(F.col("bound") <= 1 - percent / 100 + 1e-9).select(F.col("pivot").alias("src"), F.col("set_key").alias("dst"))
     near = similar_pairs(close, docs, rows, width, percent).checkpoint()
-    others = candidates_out_of_reach(members, near, percent).checkpoint()
+    others = candidates_out_of_reach(members, near, profiles, percent).checkpoint()
     links = near.unionByName(links_of_candidates(others, docs, rows, width, percent))
 
     labels = connected_components(links)
