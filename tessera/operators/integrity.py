@@ -9,6 +9,8 @@ foreign keys are anti-joins against the distinct parent ids.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,40 +50,23 @@ def _rows(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.col("id").alias("row_id"))
 
 
-def check_not_null(df: DataFrame, table: str, columns) -> list[DataFrame]:
-    return [_rows(df.where(F.col(c).isNull()), table, "not_null", c) for c in columns]
-
-
-def check_max_length(df: DataFrame, table: str, limits: dict[str, int]) -> list[DataFrame]:
-    return [_rows(df.where(F.length(c) > n), table, "max_length", c) for c, n in limits.items()]
+def unique_violations(df: DataFrame, table: str, keys) -> DataFrame:
+    """Rows whose non-NULL key is held by two or more distinct rows (each such row).
 
-
-def check_unique(df: DataFrame, table: str, keys) -> DataFrame:
-    """Rows whose non-NULL key is held by two or more distinct rows (each such row)."""
-    cond = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        cond = cond & F.col(k).isNotNull()
-    present = df.where(cond)
-    dup_keys = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys)
-    return _rows(present.join(dup_keys, keys, "left_semi"), table, "unique", ",".join(keys))
+    Only the key and a hash of the row are shuffled. The hash covers which columns are NULL, as
+    the hash function skips NULLs: a value that moves to another column gives another row.
+    """
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    present = df.select("id", *[k for k in keys if k != "id"], row.alias("row")).dropna(subset=list(keys))
+    repeated = present.groupBy(*keys).agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least <> most")
+    return _rows(present.join(repeated, list(keys), "left_semi"), table, "unique", ",".join(keys))
 
 
-def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
+def foreign_key_violations(child: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
     """Non-NULL references with no parent row."""
-    parents = parent.select(F.col("id").alias(column)).distinct()
-    return _rows(child.where(F.col(column).isNotNull()).join(parents, column, "left_anti"), table, "foreign_key", column)
-
-
-def check_exactly_one(df: DataFrame, table: str, a: str, b: str) -> DataFrame:
-    return _rows(df.where(F.col(a).isNull() == F.col(b).isNull()), table, "exactly_one", f"{a},{b}")
-
-
-def check_domain(df: DataFrame, table: str, column: str, allowed) -> DataFrame:
-    return _rows(df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed)), table, "domain", column)
-
-
-def check_non_empty(df: DataFrame, table: str, columns) -> list[DataFrame]:
-    return [_rows(df.where(F.trim(F.col(c)) == F.lit("")), table, "non_empty", c) for c in columns]
+    parents = parent.select(F.col("id").alias(column))
+    references = child.select("id", column).where(F.col(column).isNotNull())
+    return _rows(references.join(parents, column, "left_anti"), table, "foreign_key", column)
 
 
 def row_rule_violations(df: DataFrame, table: str) -> DataFrame:
@@ -104,15 +89,10 @@ def integrity_audit(db: dict[str, DataFrame]) -> DataFrame:
     """Every violation of every schema rule over the five tables (exact copies count once).
 
     Row-local rules take one pass per table; uniqueness is one aggregation per key and
-    foreign keys one anti-join per reference.
+    foreign keys one anti-join per reference. Repeated rows report the same violation, so
+    only the violations are made distinct, never the tables.
     """
-    tables = {name: df.distinct() for name, df in db.items()}
-    parts: list[DataFrame] = [row_rule_violations(tables[name], name) for name in tables]
-    for name, keysets in UNIQUE.items():
-        parts += [check_unique(tables[name], name, keys) for keys in keysets]
-    for child, col, parent in FOREIGN_KEYS:
-        parts.append(check_foreign_key(tables[child], child, col, tables[parent]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parts = [row_rule_violations(df, name) for name, df in db.items()]
+    parts += [unique_violations(db[name], name, keys) for name, keysets in UNIQUE.items() for keys in keysets]
+    parts += [foreign_key_violations(db[child], child, column, db[parent]) for child, column, parent in FOREIGN_KEYS]
+    return reduce(DataFrame.unionByName, parts).distinct()

@@ -41,29 +41,34 @@ def unnest_list(df: DataFrame, column: str, out: str = "token", keep=()) -> Data
     return df.select(*keep, F.explode(split_tokens(F.col(column))).alias(out))
 
 
-def voter_triples(bad_posts: DataFrame) -> DataFrame:
-    """Distinct (post_id, username, value): upvoters with 1 and downvoters with -1."""
-    up = unnest_list(bad_posts, "upvotes", "username", [F.col("id").alias("post_id")]) \
-        .withColumn("value", F.lit(1).cast("smallint"))
-    down = unnest_list(bad_posts, "downvotes", "username", [F.col("id").alias("post_id")]) \
-        .withColumn("value", F.lit(-1).cast("smallint"))
-    return up.unionByName(down).distinct()
+def _voters(bad_posts: DataFrame, make) -> DataFrame:
+    """(post_id, username, value) from each post's two voter lists, without a shuffle.
+
+    ``make`` takes the distinct upvoters and downvoters of a row and returns those to keep
+    from each. Post ids are unique, so all that votes of one post share lies in one row.
+    """
+    up, down = make(F.array_distinct(split_tokens(F.col("upvotes"))), F.array_distinct(split_tokens(F.col("downvotes"))))
 
+    def with_value(names, value):
+        return F.transform(names, lambda n: F.struct(n.alias("username"), F.lit(value).cast("smallint").alias("value")))
 
-unwind_votes = voter_triples
+    return bad_posts.select(F.col("id").alias("post_id"), F.inline(F.concat(with_value(up, 1), with_value(down, -1))))
+
+
+def voter_triples(bad_posts: DataFrame) -> DataFrame:
+    """Distinct (post_id, username, value): upvoters with 1 and downvoters with -1."""
+    return _voters(bad_posts, lambda up, down: (up, down))
 
 
 def resolved_votes(bad_posts: DataFrame) -> DataFrame:
     """Voter triples without conflicts: (post_id, username, value) with one value per voter."""
-    g = voter_triples(bad_posts).groupBy("post_id", "username").agg(
-        F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    return g.where(F.col("vmin") == F.col("vmax")).select("post_id", "username", F.col("vmin").alias("value"))
+    return _voters(bad_posts, lambda up, down: (F.array_except(up, down), F.array_except(down, up)))
 
 
 def vote_conflicts(bad_posts: DataFrame) -> DataFrame:
     """(post_id, username) of voters named in both lists of one post."""
-    g = voter_triples(bad_posts).groupBy("post_id", "username").agg(F.countDistinct("value").alias("n"))
-    return g.where(F.col("n") > 1).select("post_id", "username")
+    both = F.array_intersect(split_tokens(F.col("upvotes")), split_tokens(F.col("downvotes")))
+    return bad_posts.select(F.col("id").alias("post_id"), F.explode(both).alias("username"))
 
 
 def user_candidates(bad_posts: DataFrame, bad_comments: DataFrame) -> DataFrame:

@@ -54,6 +54,9 @@ MAX_LENGTH = {
     ("posts", "title"): 100,
 }
 
+# Columns that hold the time of the write when an appended row leaves them out.
+DEFAULT_NOW = ("created_at", "last_login_at")
+
 
 def schema_of(name: str) -> StructType:
     return SCHEMAS[name]

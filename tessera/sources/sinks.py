@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.session import shared_dir
+from tessera.sources.schemas import DEFAULT_NOW
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast ``df`` to a declared schema; columns missing from ``df`` become NULL."""
+    """Select and cast ``df`` to a declared schema.
+
+    Columns missing from ``df`` take their default (``DEFAULT_NOW``: the time of the write), or
+    NULL if they have none. A NULL in a column that ``df`` has stays NULL.
+    """
     cols = []
     for field in schema.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            value = F.col(field.name)
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            value = F.current_timestamp() if field.name in DEFAULT_NOW else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(cols)
 
 

@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import split_tokens
+from tessera.operators.normalize import voter_triples
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import is_file, path_exists, run_folder
 from tessera.sources.schemas import SCHEMAS
@@ -156,12 +156,12 @@ def streaming_latest_posts_by_topic(spark: SparkSession, data_dir: str, k: int =
 
 
 def unwind_stream(bad_posts: DataFrame) -> DataFrame:
-    """Distinct (post_id, username, value) voter triples of a stream of legacy posts."""
-    up = bad_posts.select(F.col("id").alias("post_id"), F.explode(split_tokens(F.col("upvotes"))).alias("username"),
-                          F.lit(1).cast("smallint").alias("value"))
-    down = bad_posts.select(F.col("id").alias("post_id"), F.explode(split_tokens(F.col("downvotes"))).alias("username"),
-                            F.lit(-1).cast("smallint").alias("value"))
-    return up.unionByName(down).dropDuplicates(["post_id", "username", "value"])
+    """Distinct (post_id, username, value) voter triples of a stream of legacy posts.
+
+    Repeated posts are dropped by id before their lists are split, so the stream remembers
+    one id per post instead of one entry per vote.
+    """
+    return voter_triples(bad_posts.dropDuplicates(["id"]))
 
 
 def streaming_vote_unwind(spark: SparkSession, data_dir: str, out_dir: str | None = None,

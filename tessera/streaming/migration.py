@@ -43,7 +43,7 @@ def migration_batch_writer(paths: dict[str, str], waiting: str, as_of=N.AS_OF):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint(eager=True)
-        posts = rows.where(F.col("kind") == "post").select(post_cols)
+        posts = rows.where(F.col("kind") == "post").select(post_cols).dropDuplicates(["id"])
         comments = rows.where(F.col("kind") == "comment").select(comment_cols)
         spark = batch.sparkSession
         due = (spark.read.schema(SCHEMAS["bad_comments"]).parquet(waiting)

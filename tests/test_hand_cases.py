@@ -184,24 +184,26 @@ def test_delete_users_keeps_scores(forum, spark):
     assert ("topics", 2, "owner_cleared") in {tuple(r) for r in report.collect()}
 
 
-def test_single_rule_checks(spark):
-    from tessera.operators import integrity as I
+def test_audit_lists_each_broken_rule(spark):
+    from tessera.operators.integrity import integrity_audit
     base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
     # Made-up rows: a NULL name, a name of spaces, a 26-character name and a repeated name.
-    users = spark.createDataFrame([(1, None, None, base), (2, "   ", None, base), (3, "u" * 26, None, base),
-                                   (4, "dup", None, base), (5, "dup", None, None)], SCHEMAS["users"])
-    ids = lambda parts: sorted(r.row_id for p in (parts if isinstance(parts, list) else [parts]) for r in p.collect())
-    assert ids(I.check_not_null(users, "users", ["username"])) == [1]
-    assert ids(I.check_not_null(users, "users", ["created_at"])) == [5]
-    assert ids(I.check_max_length(users, "users", {"username": 25})) == [3]
-    assert ids(I.check_unique(users, "users", ["username"])) == [4, 5]
-    assert ids(I.check_non_empty(users, "users", ["username"])) == [2]
-    votes = spark.createDataFrame([(1, 1, 10, 1, base), (2, 1, 10, 2, base), (3, 9, None, -1, base)], SCHEMAS["votes"])
-    posts = spark.createDataFrame([(1, 1, 10, "t", "u", "x", base), (2, 1, 10, "t", None, None, base)], SCHEMAS["posts"])
-    assert ids(I.check_domain(votes, "votes", "value", (-1, 1))) == [2]
-    assert ids(I.check_unique(votes, "votes", ["user_id", "post_id"])) == [1, 2]
-    assert ids(I.check_foreign_key(votes, "votes", "post_id", posts)) == [3]
-    assert ids(I.check_exactly_one(posts, "posts", "url", "text_content")) == [1, 2]
+    users = [(1, None, None, base), (2, "   ", None, base), (3, "u" * 26, None, base), (4, "dup", None, base), (5, "dup", None, None)]
+    topics = [(1, "t", "d" * 501, 77, base)]
+    # Post 3 is there twice, its text once as the url: two rows with one id. Post 4 is an exact copy.
+    posts = [(1, 1, 1, "t", "u", "x", base), (2, 1, 1, "t", None, None, base), (3, 1, 1, "t", "x", None, base),
+             (3, 1, 1, "t", None, "x", base), (4, 1, 1, "t", "x", None, base), (4, 1, 1, "t", "x", None, base)]
+    comments = [(1, 1, 1, 9, "c", base)]
+    votes = [(1, 1, 4, 1, base), (2, 1, 4, 2, base), (3, 9, None, -1, base), (4, 2, None, 1, base), (5, 2, None, 1, base)]
+    rows = {"users": users, "topics": topics, "posts": posts, "comments": comments, "votes": votes}
+    found = integrity_audit({name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in rows.items()})
+    assert sorted(tuple(r) for r in found.collect()) == sorted([
+        ("users", "not_null", "username", 1), ("users", "not_null", "created_at", 5), ("users", "non_empty", "username", 2),
+        ("users", "max_length", "username", 3), ("users", "unique", "username", 4), ("users", "unique", "username", 5),
+        ("topics", "max_length", "description", 1), ("topics", "foreign_key", "created_by", 1),
+        ("posts", "exactly_one", "url,text_content", 1), ("posts", "exactly_one", "url,text_content", 2), ("posts", "unique", "id", 3),
+        ("comments", "foreign_key", "parent_comment_id", 1), ("votes", "domain", "value", 2), ("votes", "foreign_key", "post_id", 3),
+        ("votes", "unique", "user_id,post_id", 1), ("votes", "unique", "user_id,post_id", 2)])
 
 
 def test_global_situation_without_or_with_repeated_total(panel):

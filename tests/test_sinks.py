@@ -64,7 +64,10 @@ def test_typed_tables_conform(spark, tmp_path):
     paths = write_table_set({"users": df}, SCHEMAS, str(tmp_path), create_first=True)
     back = spark.read.parquet(paths["users"])
     assert back.schema.fieldNames() == SCHEMAS["users"].fieldNames()
-    assert back.first().last_login_at is None
+    assert back.first().created_at is not None and back.first().last_login_at is not None
+    given = spark.createDataFrame([(2, "b", None)], "id int, username string, last_login_at timestamp")
+    write_table_set({"users": given}, SCHEMAS, str(tmp_path), mode="append")
+    assert spark.read.parquet(paths["users"]).where("id = 2").first().last_login_at is None
 
 
 def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
