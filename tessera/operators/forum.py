@@ -334,3 +334,15 @@ def vote_velocity(posts: DataFrame, votes: DataFrame, marks=(10, 100, 1000)) ->
     def hours(col):
         return ((F.unix_micros(F.col(col)) - F.unix_micros(F.col("t0"))) / F.lit(3.6e9)).alias(f"hours_to_{col[1:]}")
     return out.select("post_id", *[hours(f"t{m}") for m in marks])
+
+
+def user_content(users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
+    """Every known user's posts, comments and votes with their position, newest first."""
+    def items(df, kind, post, content):
+        return df.select("user_id", F.lit(kind).alias("kind"), F.col("id").alias("item_id"), F.col(post).alias("post_id"),
+                         F.col(content).cast("string").alias("content"), "created_at")
+
+    mine = items(posts, "post", "id", "title").unionByName(items(dedupe(comments), "comment", "post_id", "text_content")) \
+        .unionByName(items(dedupe(votes), "vote", "post_id", "value")).join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    placed = position_within(mine, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").desc()])
+    return placed.select("user_id", F.col("position").cast("long"), "kind", "item_id", "post_id", "content", "created_at")

@@ -250,3 +250,20 @@ def load_increment(state: dict[str, DataFrame], bad_posts: DataFrame, bad_commen
     new_votes = continue_keys(state["votes"], fresh_votes, ["post_id", "user_id"]).select(
         "id", "post_id", "user_id", F.col("value").cast("smallint"), _ts(as_of).alias("created_at"))
     return {"users": new_users, "topics": new_topics, "posts": new_posts, "comments": new_comments, "votes": new_votes}
+
+
+def name_variants(bad_posts: DataFrame, bad_comments: DataFrame) -> DataFrame:
+    """Names that differ only in case or outer spaces: (kind, name, uses, merged_name).
+
+    ``uses`` counts the rows that hold a name. Variants merge into the most used one, or the
+    first in binary order. Names are counted before variants are compared.
+    """
+    voters = F.array_distinct(F.concat(F.array("username"), split_tokens(F.col("upvotes")), split_tokens(F.col("downvotes"))))
+    user, topic = F.lit("username").alias("kind"), F.lit("topic").alias("kind")
+    names = (bad_posts.select(user, F.explode(voters).alias("name")).unionByName(bad_comments.select(user, F.col("username").alias("name")))
+             .unionByName(bad_posts.select(topic, F.col("topic").alias("name"))))
+    used = names.where(non_blank(F.col("name"))).groupBy("kind", "name").agg(F.count("*").alias("uses")) \
+        .withColumn("alike", F.lower(F.trim("name")))
+    merged = (used.groupBy("kind", "alike").agg(F.count("*").alias("n"), F.min(F.struct(-F.col("uses"), "name")).alias("best"))
+              .where("n > 1").select("kind", "alike", F.col("best.name").alias("merged_name")))
+    return used.join(merged, ["kind", "alike"]).select("kind", "name", "uses", "merged_name")

@@ -506,3 +506,33 @@ def top_band_members(panel: DataFrame, t1: int, above: float = 75.0, total_name:
     """Final-year entities with a share strictly above ``above``."""
     return final_year_shares(panel, t1, total_name).where(F.col("percent_forest") > F.lit(above)) \
         .select("country_code", "country_name", "region", "percent_forest")
+
+
+def gap_filled_panel(forest: DataFrame, land: DataFrame, first_year: int, last_year: int, factor: float = SQ_MI_TO_SQ_KM) -> DataFrame:
+    """One row per code and year, with gaps between reported years filled along a straight line.
+
+    Different values of one code and year count as their mean. Nothing is carried beyond the first
+    or last reported year. ``*_source`` says where a value comes from.
+    """
+    none, columns = F.lit(None).cast("double"), ["country_code", "year"]
+    both = forest.select(*columns, F.col("forest_area_sqkm").alias("forest"), none.alias("land")) \
+        .unionByName(land.select(*columns, none.alias("forest"), F.col("total_area_sq_mi").alias("land"))) \
+        .where(F.col("year").between(first_year, last_year)).distinct()
+    known = both.groupBy(*columns).agg(F.avg("forest").alias("forest"), F.avg("land").alias("land"))
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
+    grid = known.select("country_code").distinct().select("country_code", years).join(known, columns, "left")
+    by_year = Window.partitionBy("country_code").orderBy("year")  # one row per year
+    before, after = by_year.rowsBetween(Window.unboundedPreceding, -1), by_year.rowsBetween(1, Window.unboundedFollowing)
+
+    def filled(name):
+        point = F.when(F.col(name).isNotNull(), F.struct(F.col("year").alias("x"), F.col(name).alias("y")))
+        a, b = F.last(point, ignorenulls=True).over(before), F.first(point, ignorenulls=True).over(after)
+        return F.coalesce(F.col(name), a["y"] + (b["y"] - a["y"]) * (F.col("year") - a["x"]) / (b["x"] - a["x"]))
+
+    def source(name):
+        return F.when(F.col(name).isNotNull(), "reported").when(F.col(f"{name}_filled").isNotNull(), "interpolated").otherwise("missing")
+
+    done = grid.select("*", filled("forest").alias("forest_filled"), (filled("land") * factor).alias("land_filled"))
+    return done.select(*columns, F.col("forest_filled").alias("forest_area_sqkm"), source("forest").alias("forest_source"),
+                       F.col("land_filled").alias("total_area_sqkm"), source("land").alias("land_source"),
+                       (F.col("forest_filled") / F.nullif("land_filled", F.lit(0.0)) * 100).alias("percent_forest"))

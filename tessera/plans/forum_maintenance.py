@@ -7,15 +7,18 @@ return a report DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cascade as C
 from tessera.operators import forum as Q
 from tessera.operators.integrity import integrity_audit
+from tessera.operators.repair import repair_forum
 from tessera.session import run_folder
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
-from tessera.sources.sinks import clustered_write, write_table_set
+from tessera.sources.sinks import clustered_write, read_table_set, write_table_set
 from tessera.sources.tables import load_tables
 
 
@@ -109,3 +112,36 @@ def delete_users_anonymize(spark: SparkSession, data_dir: str, out_dir: str | No
     report = report.checkpoint(eager=True)
     _write_version(spark, "delete_users_anonymize", new_db, out_dir)
     return report
+
+
+def user_content_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's own posts, comments and votes, newest first, for data requests and account pages.
+
+    Writes ``archive`` and full copies of ``comments_by_user`` and ``votes_by_user``, all sorted by
+    user, so that reading one user's items skips the files and row groups of the others.
+    """
+    db = _db(spark, data_dir, ["users", "posts", "comments", "votes"])
+    location = out_dir or run_folder(spark, "user_content_archive")
+    newest = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    for name in ("comments", "votes"):
+        clustered_write(Q.dedupe(db[name]), f"{location}/{name}_by_user", ["user_id"], newest)
+    archive = Q.user_content(db["users"], db["posts"], db["comments"], db["votes"])
+    return clustered_write(archive, f"{location}/archive", ["user_id"], ["position"])
+
+
+def forum_export_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the export into five tables that pass the integrity audit; returns the kept rows.
+
+    The repaired tables are written as a new version, the rows left out to ``dropped/<table>``.
+    """
+    db = _db(spark, data_dir)
+    location = out_dir or run_folder(spark, "forum_export_repair")
+    kept = read_table_set(spark, write_table_set(repair_forum(db), SCHEMAS, location), SCHEMAS)
+    for name in FORUM_TABLES:
+        db[name].join(kept[name].select("id"), "id", "left_anti").write.parquet(f"{location}/dropped/{name}")
+    none = F.lit(None)
+    shown = {"users": (none, F.col("username")), "topics": (F.col("created_by"), F.col("name")), "posts": (F.col("user_id"), F.col("title")),
+             "comments": (F.col("user_id"), none), "votes": (F.col("user_id"), none)}
+    return reduce(DataFrame.unionByName, [
+        kept[name].select(F.lit(name).alias("table_name"), "id", owner.cast("bigint").alias("owner_id"), label.cast("string").alias("name"), "created_at")
+        for name, (owner, label) in shown.items()])

@@ -159,3 +159,8 @@ def forum_incremental_load(spark: SparkSession, data_dir: str, as_of=N.AS_OF, ou
     location = out_dir or run_folder(spark, "forum_incremental_load")
     paths = write_table_set(N.migrate(bp1, bc1, as_of), SCHEMAS, location)
     return append_increment(spark, paths, bp2, bc2, as_of)
+
+
+def legacy_name_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among legacy user and topic names, and the name to merge them into."""
+    return N.name_variants(*_legacy(spark, data_dir))

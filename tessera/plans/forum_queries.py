@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import approx as A
 from tessera.operators import forum as Q
+from tessera.operators import influence as I
 from tessera.operators import threads as T
 from tessera.sources.schemas import FORUM_TABLES
 from tessera.sources.tables import load_tables
@@ -181,3 +182,15 @@ def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: hours from posting to its 10th, 100th and 1000th vote."""
     db = load_forum(spark, data_dir, ["posts", "votes"])
     return Q.vote_velocity(db["posts"], db["votes"])
+
+
+def reciprocal_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who upvote each other's posts, to spot vote trading."""
+    db = load_forum(spark, data_dir, ["posts", "votes"])
+    return I.reciprocal_voters(db["posts"], db["votes"])
+
+
+def user_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by PageRank over who answers whom."""
+    db = load_forum(spark, data_dir, ["posts", "comments"])
+    return I.page_rank(I.answer_links(db["posts"], db["comments"]))

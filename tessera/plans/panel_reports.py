@@ -139,3 +139,9 @@ def forest_cover_forecast(spark: SparkSession, data_dir: str, horizon: int = 10)
 def region_income_share(spark: SparkSession, data_dir: str, t0: int = T0, t1: int = T1) -> DataFrame:
     """Forest share per (region, income group) in both report years and its change."""
     return P.region_income_share(load_panel(spark, data_dir), t0, t1)
+
+
+def gap_filled_panel(spark: SparkSession, data_dir: str, first_year: int = T0, last_year: int = T1) -> DataFrame:
+    """One row per entity and year: repeated keys settled, gaps between known years filled."""
+    t = load_tables(spark, data_dir, ["forest_area", "land_area"])
+    return P.gap_filled_panel(t["forest_area"], t["land_area"], first_year, last_year)

@@ -14,7 +14,7 @@ from tessera.streaming.migration import streaming_forum_migration
 from tests.compare import assert_same_rows, duck
 
 JOBS = ["migrate_users", "migrate_topics", "migrate_posts", "migrate_comments", "migrate_votes",
-        "raw_forum_validation", "migration_drop_report", "forum_migration", "forum_incremental_load"]
+        "raw_forum_validation", "migration_drop_report", "forum_migration", "forum_incremental_load", "legacy_name_merge_plan"]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
