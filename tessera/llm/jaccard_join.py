@@ -125,7 +125,7 @@ def read_profiles(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16)
 
 
-def regions_of(rare: DataFrame) -> DataFrame:
+def regions_of(rare: DataFrame, common: DataFrame) -> DataFrame:
     """(pivot, pivot_n, set_key, n_shingles): each set with the first set that has one of its ``mark``s, too.
 
     A common shingle can be in any share of all documents, so its pivot is found by partial
@@ -133,9 +133,8 @@ def regions_of(rare: DataFrame) -> DataFrame:
     """
     one = F.struct("set_key", "n_shingles")
     so_far = Window.partitionBy("mark").orderBy("set_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    common = rare.where("mark < 0")
     pivots = common.groupBy("mark").agg(F.min(one).alias("first"))
-    met = rare.where("mark >= 0").withColumn("first", F.first(one).over(so_far)).unionByName(common.join(F.broadcast(pivots), "mark"))
+    met = rare.withColumn("first", F.first(one).over(so_far)).unionByName(common.join(F.broadcast(pivots), "mark"))
     return (met.where("first.set_key <> set_key")
             .select(F.col("first.set_key").alias("pivot"), F.col("first.n_shingles").alias("pivot_n"), "set_key", "n_shingles").distinct())
 
@@ -291,18 +290,30 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     seen = set()
 
-    def describe(texts):
+    def read(texts, marks_wanted):
+        """The sets, their keys and, of equal sets in the first one only, the marks that are wanted."""
         sets = shingle_sets(texts, width)
-        keys, rare = [set_key(s) for s in sets], []
-        for key, s in zip(keys, sets):  # of equal sets, each task sends one on
-            rare.append(rarest(s, common.value, percent) if len(s) and key not in seen else None)
+        keys, found = [set_key(s) for s in sets], []
+        for key, s in zip(keys, sets):
+            marks = rarest(s, common.value, percent) if len(s) and key not in seen else None
+            found.append(None if marks is None else marks[marks_wanted(marks)])
             seen.add(key)
-        return [[len(s) for s in sets], keys, rare, [None if r is None else profile(s) for r, s in zip(rare, sets)]]
+        return sets, keys, found
+
+    def describe(texts):
+        sets, keys, marks = read(texts, lambda m: m < 0)
+        return [[len(s) for s in sets], keys, marks, [None if m is None else profile(s) for m, s in zip(marks, sets)]]
+
+    def rare_marks(texts):
+        sets, keys, marks = read(texts, lambda m: m >= 0)
+        return [[len(s) for s in sets], keys, marks]
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, rare array<bigint>, profile binary", describe, keep=["doc_id"]).checkpoint()
+    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, marks array<bigint>, profile binary", describe, keep=["doc_id"]).checkpoint()
     profiles = rows.where("profile is not null").select("set_key", "profile").dropDuplicates(["set_key"])
-    regions = regions_of(rows.select("set_key", "n_shingles", F.explode("rare").alias("mark")))
+    # Rare marks are many and needed once: reading the texts again takes less than storing them.
+    rare = with_text_columns(docs, "n_shingles bigint, set_key bigint, marks array<bigint>", rare_marks, keep=["doc_id"])
+    regions = regions_of(*(df.select("set_key", "n_shingles", F.explode("marks").alias("mark")) for df in (rare, rows)))
     members = with_least_distance(with_matching_size(regions, percent), profiles).checkpoint()
 
     close = members.where(F.col("bound") <= 1 - percent / 100 + 1e-9).select(F.col("pivot").alias("src"), F.col("set_key").alias("dst"))
