@@ -4,7 +4,8 @@ Known forms are assignments to names like ``password``, access key ids and long
 runs. Beyond them, long unbroken strings near words like ``key`` or ``auth`` are candidates.
 Each is compressed with zstandard primed with the surrounding text and a list of common
 identifiers. What the surroundings explain costs few bytes; a random string costs nearly its
-whole length, and is reported as novel.
+whole length, and is reported as novel. A string may go on after dots, as web tokens do, or on
+further lines, as private keys do: what stands before its first piece counts for all of it.
 """
 
 from __future__ import annotations
@@ -22,14 +23,24 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A letter after a backslash may belong to a written-out line break.
+LONG = r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_=-]{20,}"
+PIECE = re.compile(LONG)
+CANDIDATE = re.compile(rf"{LONG}(?:(?:\.[A-Za-z0-9+/_=-]*+)*\.[A-Za-z0-9+/_=-]{{20,}})?")
+#: Line breaks within a string, with indentation or the quotes of source code around them.
+BREAK = r"""(?>["'+\x20\t]*(?:(?:\\[nrt]|[\r\n])["'+\x20\t]*)+)"""
+NEXT_LINE = re.compile(BREAK)
+#: Last lines too short for a candidate: padded ones and those before an end mark.
+LAST_LINES = re.compile(rf"(?:{BREAK}[A-Za-z0-9+/=]+){{1,2}}(?={BREAK}-----END)|{BREAK}[A-Za-z0-9+/]+={{1,2}}(?![A-Za-z0-9+/_=-])")
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|bearer|credential|private|signature|session|cookie", re.ASCII | re.IGNORECASE)
+#: Header lines may stand between this and the key.
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z\x20]*PRIVATE KEY")
 #: Names that stand near secrets without being any.
 IDENTIFIERS = ("authorization authentication access_token refresh_token client_secret client_id private_key public_key "
                "session_id password_hash secret_key_base api_key_header AccessKeyId SecretAccessKey SessionToken "
                "Bearer Basic Digest signature certificate configuration environment application development production "
                "https://www.example.com/index.html ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 ")
-AROUND, BEFORE = 1000, 40
+AROUND, BEFORE, HEADER = 1000, 40, 200
 TOKEN_BYTES = byte_table(lambda b: chr(b) in "+/_=-" or b < 128 and chr(b).isalnum())
 
 
@@ -53,14 +64,26 @@ def secret_spans(text: str, long_runs: bool = True, least_novelty: float = 0.9)
         if "AKIA" in text:
             found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        base = list(found)
-        for m in CANDIDATE.finditer(text):
-            if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and SENSITIVE.search(text, max(0, m.start() - BEFORE), m.start())
-                    and not any(a < m.end() and m.start() < b for a, _, b in base) and novelty(text, *m.span()) >= least_novelty):
-                found.append((m.start(), 3, m.end()))
+        found += [(a, 3, b) for a, b in novel_spans(text, found, least_novelty)]
     return sorted(found)
 
 
+def novel_spans(text: str, known: list[tuple[int, int, int]], least_novelty: float) -> list[tuple[int, int]]:
+    """(start, end) of random strings near sensitive words; lines of one string make one span."""
+    found, near, last = [], False, 0
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        goes_on = near and NEXT_LINE.fullmatch(text, last, start)
+        near = bool(goes_on or SENSITIVE.search(text, max(0, start - BEFORE), start) or PRIVATE_KEY.search(text, max(0, start - HEADER), start))
+        if near and any(re.search("[0-9]", p[0]) and re.search("[A-Za-z]", p[0]) and not any(a < p.end() and p.start() < b for a, _, b in known)
+                        and novelty(text, *p.span()) >= least_novelty for p in PIECE.finditer(text, start, end)):
+            rest = LAST_LINES.match(text, end)
+            first = found.pop()[0] if goes_on and found and found[-1][1] >= last else start
+            found.append((first, rest.end() if rest else end))
+        last = end
+    return found
+
+
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: array of (start, kind, end), by start, in code points, end exclusive.
 

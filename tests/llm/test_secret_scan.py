@@ -5,11 +5,14 @@ All credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.secret_scan import find_secrets, redact
+from tessera.llm.secret_scan import find_secrets, redact, secret_spans
 from tests.llm.rows import ODD_TEXTS, documents
 
 TEXTS = [*ODD_TEXTS, 'é token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" x', "PASSWORD=token=abcdef", "secret: short", "api-key=1 apikey:'abcdef'",
@@ -41,3 +44,23 @@ def test_spans_and_redaction(spark):
     novel = [r.doc_id for r in rows if any(s.kind == "novel" for s in r.secrets)]
     assert novel == [TEXTS.index("auth header q7Zp2LmX9vRt4KbN8wYc3HsD then")]
     assert find_secrets(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\n    ", '\\n" +\n  "'])
+@pytest.mark.parametrize("head", ["", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"])
+@pytest.mark.parametrize("size", [1190, 1155])
+def test_all_lines_of_a_private_key(line_break, head, size):
+    # A made-up key: random bytes in the armour of a real one; the last line is long or short.
+    key = base64.b64encode(random.Random(3).randbytes(size)).decode()
+    lines = [key[i:i + 64] for i in range(0, len(key), 64)]
+    text = line_break.join(["-----BEGIN RSA PRIVATE KEY-----", head + lines[0], *lines[1:], "-----END RSA PRIVATE KEY-----"]) + "\nplain words"
+    start, kind, end = secret_spans(text)[-1]
+    assert kind == 3 and start <= text.index(lines[0]) and end == text.rindex(lines[-1]) + len(lines[-1])
+
+
+def test_all_parts_of_a_web_token():
+    # A made-up token with a random signature.
+    parts = [b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"1"}', random.Random(4).randbytes(32)]
+    token = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in parts)
+    text = f"Authorization: Bearer {token} and more. Words"
+    assert [text[a:b] for a, _, b in secret_spans(text)] == [token]
