@@ -3,14 +3,16 @@
 Known forms are assignments to names like ``password``, access key ids and long hexadecimal
 runs. Beyond them, long unbroken strings near words like ``key`` or ``auth`` are candidates.
 Each is compressed with zstandard primed with the surrounding text and a list of common
-identifiers. What the surroundings explain costs few bytes; a random string costs nearly its
-whole length, and is reported as novel. A string may go on after dots, as web tokens do, or on
-further lines, as private keys do: what stands before its first piece counts for all of it.
+identifiers. What the surroundings explain costs few bytes; what costs nearly as much as a
+random string of the same length and alphabet is reported as novel. A string may go on after
+dots, as web tokens do, or on further lines, as private keys do: what stands before its first
+piece counts for all of it.
 """
 
 from __future__ import annotations
 
 import re
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import zstandard
@@ -40,16 +42,33 @@ IDENTIFIERS = ("authorization authentication access_token refresh_token client_s
                "session_id password_hash secret_key_base api_key_header AccessKeyId SecretAccessKey SessionToken "
                "Bearer Basic Digest signature certificate configuration environment application development production "
                "https://www.example.com/index.html ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 ")
+#: Hexadecimal, base 32 or 36, base 64.
+ALPHABETS = (digits + "abcdef", digits + "ABCDEF", digits + ascii_lowercase, digits + ascii_uppercase, digits + ascii_letters + "+/")
 AROUND, BEFORE, HEADER = 1000, 40, 200
 TOKEN_BYTES = byte_table(lambda b: chr(b) in "+/_=-" or b < 128 and chr(b).isalnum())
 
 
+def random_like(text: str) -> bytes:
+    """A random string of the same length and alphabet, the same one each time.
+
+    A small alphabet counts only if one run without punctuation makes up most of the text:
+    paths and names in lower case aren't random strings of few letters.
+    """
+    run = max(re.findall("[A-Za-z0-9]+", text), key=len, default="")
+    alphabet = next((a for a in ALPHABETS if 2 * len(run) > len(text) and set(run) <= set(a)), ALPHABETS[-1])
+    return np.frombuffer(alphabet.encode(), np.uint8)[np.random.default_rng(0).integers(len(alphabet), size=len(text))].tobytes()
+
+
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes per character of text[start:end] given what surrounds it."""
+    """Compressed bytes of text[start:end] given what surrounds it, as a share of what a random string costs.
+
+    From some 60 characters on, the compressor spends fewer bits on a character of a small alphabet.
+    """
     around = IDENTIFIERS + text[end:end + AROUND] + text[max(0, start - AROUND):start]
     primed = zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False,
                                       dict_data=zstandard.ZstdCompressionDict(around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-    return (len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))) / (end - start)
+    empty = len(primed.compress(b""))
+    return (len(primed.compress(text[start:end].encode())) - empty) / (len(primed.compress(random_like(text[start:end]))) - empty)
 
 
 def secret_spans(text: str, long_runs: bool = True, least_novelty: float = 0.9) -> list[tuple[int, int, int]]:

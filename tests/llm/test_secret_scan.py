@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import random
 import re
+from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,17 @@ def test_all_parts_of_a_web_token():
     token = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in parts)
     text = f"Authorization: Bearer {token} and more. Words"
     assert [text[a:b] for a, _, b in secret_spans(text)] == [token]
+
+
+@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", ascii_letters + digits + "+/"])
+def test_random_strings_of_any_length(alphabet):
+    # Made-up keys.
+    for n in (20, 40, 63, 64, 65, 100, 128, 256, 342, 684, 1600, 2000):
+        for seed in range(10):
+            key = "A7" + "".join(random.Random(seed).choices(alphabet, k=n - 2))
+            assert secret_spans(f"the key {key} opens it") == [(8, 3, 8 + n)], (n, seed)
+
+
+def test_long_names_are_no_secrets():
+    for name in ("/usr/local/lib/python3/site-packages/company/internal/services/payments/handlers/request_validation_v2/", "z1" * 100):
+        assert secret_spans(f"the key {name} is here") == []
