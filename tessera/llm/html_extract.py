@@ -25,12 +25,17 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Their content is no text of the page.
-HIDDEN = frozenset("script style noscript template iframe svg math object audio video canvas select textarea button title head".split())
+#: Their content is no text of the page; the text around them goes on.
+HIDDEN = frozenset("script style noscript template iframe svg object audio video canvas select textarea button title head".split())
 #: Their content holds no markup up to the end tag.
 RAW = frozenset("script style textarea title iframe noscript".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+MATH = frozenset("math maction maligngroup malignmark menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover mpadded "
+                 "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none "
+                 "semantics annotation annotation-xml".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
+                          "strong sub sup time tt u var wbr".split())
+#: Inline elements that stand apart from the text before them.
+APART = frozenset("br mtd annotation annotation-xml".split())
 #: An element of the first kind ends where one of the second begins.
 ENDS = {"p": frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
                        "hr main menu nav ol p pre section table ul".split()),
@@ -80,10 +85,12 @@ def parse(source: str) -> Page:
 
     def close() -> None:
         if pending:
-            text = SPACE.sub(" ", html.unescape("".join(pending))).strip()
+            text, owner = SPACE.sub(" ", html.unescape("".join(pending))).strip(), stack[-1][1]
+            while page.elements[owner].hidden:
+                owner = page.elements[owner].parent
             if text:
-                page.blocks.append((stack[-1][1], text))
-                page.elements[stack[-1][1]].own += len(text)
+                page.blocks.append((owner, text))
+                page.elements[owner].own += len(text)
             pending.clear()
 
     while at < len(source):
@@ -100,16 +107,18 @@ def parse(source: str) -> Page:
         if not name:
             continue
         name = name.lower()
+        hidden = page.elements[stack[-1][1]].hidden
         if name in INLINE:
-            if name == "br":
+            if name in APART:
                 add(" ")
-            elif name == "a":
+            elif name == "a" and not hidden:
                 links = 0 if ending else 1
             continue
-        close()
-        links = 0
+        depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0) if ending else 0
+        if not (page.elements[stack[depth][1]].hidden if depth else hidden or name in HIDDEN):
+            close()
+            links = 0
         if ending:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0)
             if depth:
                 del stack[depth:]
             continue
@@ -120,11 +129,10 @@ def parse(source: str) -> Page:
         parent = stack[-1][1]
         named = [p.lower() for a in ATTRIBUTE.finditer(attributes) for p in NAME_PART.findall(a[2] or a[3] or a[4] or "")]
         page.elements.append(Element(name, parent, page.elements[parent].hidden or name in HIDDEN, [name, *dict.fromkeys(named)]))
-        if name not in VOID and not attributes.endswith("/"):
-            stack.append((name, len(page.elements) - 1))
-            raw = name if name in RAW else ""
-        elif name not in VOID:
+        closed = attributes.endswith("/")
+        if name not in VOID and not (closed and name == "svg"):
             stack.append((name, len(page.elements) - 1))
+            raw = name if name in RAW and not closed else ""
     close()
     return page
 

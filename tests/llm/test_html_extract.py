@@ -15,6 +15,10 @@ PAGES = {
         "Kept <tag> é",
     "": "", "<nav><p>only a menu</p></nav>": "", "<article><p>cut off &am": "cut off &am",
     "<article>" + "<div>" * 60 + "deep" + "</div>" * 60 + "</article>": "deep", "<div>" * 5000: "",
+    "<article><p>Mass <math><mi>m</mi><mo>=</mo><mfrac><mi>E</mi><msup><mi>c</mi><mn>2</mn></msup></mfrac></math> is energy.</p></article>":
+        "Mass m=Ec2 is energy.",
+    "<article><p>One <svg><title>Icon</title><g><path d='M0'/><text>no</text></g></svg>two <button><div>Copy</div></button>three<svg/> four"
+    "<script>x()</script>.</p><p>Five <button>open</p><p>Six</p></article>": "One two three four.\n\nFive\n\nSix",
 }
 
 
