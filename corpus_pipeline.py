@@ -25,15 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near duplicates (80 % of five-word shingles, directly or in a chain) keep the one with the smallest id.
 
-    Rows that share an id stay or go together; of exact repeats among them one stays. Rows
-    without an id stay.
+    Rows are told apart by id and text, so different texts may share an id; of those in one group
+    and of exact repeats one stays. Rows without an id come last. Those without text, too, stay.
     """
-    groups = jaccard_join.similar_groups(docs, width=5, percent=80)
-    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("smallest"), (F.count("*") > 1).alias("repeated"))
-    kept = docs.join(ids.where("doc_id = smallest"), "doc_id")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    rows = docs.withColumn("row key", key)
+    groups = jaccard_join.similar_groups(rows, "row key", width=5, percent=80)
+    first = groups.where("`row key` = component_id").groupBy("row key").agg(F.count("*").alias("n"), F.max("n_shingles").alias("n_shingles"))
+    first = first.select("row key", F.expr("n > 1 and (n_shingles > 0 or not `row key`.unnamed)").alias("repeated"))
+    kept = rows.join(first, "row key")
     return (kept.where("not repeated").select(docs.columns)
-            .unionByName(kept.where("repeated").select(docs.columns).dropDuplicates(["doc_id", "text"]))
-            .unionByName(docs.where("doc_id is null")))
+            .unionByName(kept.where("repeated").dropDuplicates(["row key", "text"]).select(docs.columns)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

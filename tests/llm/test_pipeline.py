@@ -36,3 +36,18 @@ def test_stages(spark, tmp_path):
     assert set(range(80)) <= set(left[1]) and not {120, 121} & set(left[1]) and left[1].count(5) == 1
     assert 122 in left[1] and 122 not in left[2] and set(range(80)) <= set(left[2])
     assert sorted(left[4], key=str) == sorted(left[2], key=str) and docs.where("n_tokens > 0").count() > 80
+
+
+def test_one_of_each_group_where_ids_repeat(spark):
+    import corpus_pipeline
+
+    rng = random.Random(7)
+    a, b, c, d = (prose(rng, 120, 900) for _ in range(4))
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, c), (3, c + " more"), (None, d), (None, d + " more"), (None, d), (None, b + " more"),
+            (None, None), (None, None), (None, " "), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    one_of = [{(1, a)}, {(2, b)}, {(3, c), (3, c + " more")}, {(None, d), (None, d + " more")}]
+    assert all(len([r for r in left if r in group]) == 1 for group in one_of)
+    assert sorted((r for r in left if not (r[1] or "").strip()), key=str) == sorted(rows[10:], key=str)
+    assert len(left) == len(one_of) + 5
