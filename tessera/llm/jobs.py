@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, html_extract, jaccard_join, quality, secret_scan, suffix_dedup, url_reputation
+from tessera.llm import (bpe, decontaminate, exact_dedup, fill_in_middle, html_extract, jaccard_join, quality, secret_scan, suffix_dedup,
+                         url_reputation)
 from tessera.llm.url_reputation import Rule
 
 URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -118,3 +119,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur again."""
     return suffix_dedup.remove_repeats(table(spark, data_dir, "documents"), keep=["doc_id"])
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored from that."""
+    found = fill_in_middle.rearrange(table(spark, data_dir, "documents"), keep=["doc_id"])
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def copies_marked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of all documents with equal texts stays, and how many they are."""
+    return exact_dedup.mark_copies(table(spark, data_dir, "documents"), keep=["doc_id"])
