@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text_arrays import with_text_columns
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.DOTALL)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
@@ -75,6 +75,7 @@ def parse(source: str) -> Page:
     page = Page([Element("html", -1, False, ["html"])])
     stack: list[tuple[str, int]] = [("", 0)]
     pending: list[str] = []
+    opened: Counter[str] = Counter()
     at, links, raw = 0, 0, ""
 
     def add(text: str) -> None:
@@ -114,16 +115,17 @@ def parse(source: str) -> Page:
             elif name == "a" and not hidden:
                 links = 0 if ending else 1
             continue
-        depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0) if ending else 0
+        depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0) if ending and opened[name] else 0
         if not (page.elements[stack[depth][1]].hidden if depth else hidden or name in HIDDEN):
             close()
             links = 0
         if ending:
             if depth:
+                opened.subtract(element for element, _ in stack[depth:])
                 del stack[depth:]
             continue
         while name in ENDS.get(stack[-1][0], ()):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         if name in ("html", "body") and len(stack) > 1 and stack[-1][0] != "html":
             continue
         parent = stack[-1][1]
@@ -132,6 +134,7 @@ def parse(source: str) -> Page:
         closed = attributes.endswith("/")
         if name not in VOID and not (closed and name == "svg"):
             stack.append((name, len(page.elements) - 1))
+            opened[name] += 1
             raw = name if name in RAW and not closed else ""
     close()
     return page

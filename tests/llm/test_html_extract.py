@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 from tessera.llm.html_extract import extract_text, learn, parse, plain
 
@@ -19,6 +20,10 @@ PAGES = {
         "Mass m=Ec2 is energy.",
     "<article><p>One <svg><title>Icon</title><g><path d='M0'/><text>no</text></g></svg>two <button><div>Copy</div></button>three<svg/> four"
     "<script>x()</script>.</p><p>Five <button>open</p><p>Six</p></article>": "One two three four.\n\nFive\n\nSix",
+    # Quotes hold a value only right after the equals sign.
+    "<article><p>See <a href=/it's>this</a>.</p><p>Kept, isn't it?</p><p title=5\">Also</p><p \" title = 'a > b' x='>'>kept</p></article>":
+        "See this.\n\nKept, isn't it?\n\nAlso\n\nkept",
+    "<article><p title='open>All of it</article>": "All of it",
 }
 
 
@@ -31,6 +36,12 @@ def test_pages(spark):
     assert extract_text(pages.limit(0), model).count() == 0
 
 
+def test_long_pages_take_linear_time():
+    started = time.process_time()
+    page = parse("<div>" * 100000 + "<p>Text" + "</span></li></section>" * 100000)
+    assert [text for _, text in page.blocks] == ["Text"] and time.process_time() - started < 10
+
+
 def test_marginals_equal_sums_over_all_labellings():
     page = parse("<body><nav><p>a</p></nav><div><p>Some words</p><ul><li>x<li>y</ul></div><article><p>z</p></article></body>")
     model, n = learn([]), len(page.elements)
