@@ -150,17 +150,20 @@ def migrate_votes(bad_posts: DataFrame, posts: DataFrame, users: DataFrame, as_o
 
 def raw_validation(bad_posts: DataFrame, bad_comments: DataFrame,
                    max_user: int = MAX_USERNAME, max_topic: int = MAX_TOPIC) -> DataFrame:
-    """Legacy rows that would break the normalised schema: (table_name, rule, row_id, value)."""
+    """Legacy rows that would break the normalised schema: (table_name, rule, row_id, value).
+
+    Blank names break no length rule, as the migration drops them.
+    """
     null_s = F.lit(None).cast("string")
     parts = [
-        bad_posts.where(F.length("username") > max_user).select(
+        bad_posts.where(non_blank(F.col("username")) & (F.length("username") > max_user)).select(
             F.lit("bad_posts").alias("table_name"), F.lit("username_too_long").alias("rule"),
             F.col("id").alias("row_id"), F.col("username").alias("value")),
-        bad_comments.where(F.length("username") > max_user).select(
+        bad_comments.where(non_blank(F.col("username")) & (F.length("username") > max_user)).select(
             F.lit("bad_comments"), F.lit("username_too_long"), F.col("id"), F.col("username")),
         voter_triples(bad_posts).where(F.length("username") > max_user).select(
             F.lit("bad_posts"), F.lit("username_too_long"), F.col("post_id"), F.col("username")),
-        bad_posts.where(F.length("topic") > max_topic).select(
+        bad_posts.where(non_blank(F.col("topic")) & (F.length("topic") > max_topic)).select(
             F.lit("bad_posts"), F.lit("topic_too_long"), F.col("id"), F.col("topic")),
         vote_conflicts(bad_posts).select(F.lit("bad_posts"), F.lit("vote_conflict"), F.col("post_id"), F.col("username")),
         bad_comments.where(F.col("text_content").isNull()).select(

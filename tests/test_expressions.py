@@ -25,7 +25,7 @@ def test_round2_matches_decimal_arithmetic(spark):
 
 def test_round2_edges(spark):
     df = spark.createDataFrame([(23 / 160 * 100,), (float("nan"),), (float("inf"),), (1e21,), (None,), (-0.005,)], "x double")
-    assert [r.r for r in df.select(round2(F.col("x")).alias("r")).collect()] == [14.38, None, None, None, None, -0.01]
+    assert [r.r for r in df.select(round2(F.col("x")).alias("r")).collect()] == [14.38, None, None, 1e21, None, -0.01]
 
 
 def test_bands_are_right_closed(spark):

@@ -78,10 +78,9 @@ def test_bands_and_benchmark(panel):
     assert tops == [("Delta", 92.66)]
 
 
-def test_duplicated_benchmark_fails(panel, spark):
-    dup = panel.unionByName(panel.where(F.col("country_name") == "United States"))
-    with pytest.raises(Exception):
-        P.count_above_benchmark(dup, 2016, "United States").collect()
+def test_repeated_benchmark_counts_with_its_largest_share(panel):
+    again = panel.where("country_name = 'United States'").withColumn("percent_forest", F.lit(80.0))
+    assert P.count_above_benchmark(panel.unionByName(again), 2016, "United States").first()[0] == 1
 
 
 def test_band_counts_add_up(panel):

@@ -79,6 +79,16 @@ def test_other_violations_fail(spark, tmp_path, change):
         M.run_migration(bp, bc, str(tmp_path / "x"))
 
 
+def test_long_blank_names_break_no_rule(spark, tmp_path):
+    bp, bc = _legacy(spark)
+    blank = F.lit(" " * 40)
+    bp = bp.withColumn("username", F.when(F.col("id") == 3, blank).otherwise(F.col("username"))) \
+        .withColumn("topic", F.when(F.col("id") == 3, blank).otherwise(F.col("topic")))
+    bc = bc.withColumn("username", F.when(F.col("id") == 3, blank).otherwise(F.col("username")))
+    assert [r.rule for r in N.raw_validation(bp, bc).collect()] == ["blank_comment_text"]
+    assert spark.read.parquet(M.run_migration(bp, bc, str(tmp_path / "x"))["posts"]).count() == 2
+
+
 def test_keys_survive_repartitioning(spark):
     bp, bc = _legacy(spark)
     a = N.extract_users(bp.repartition(7), bc.repartition(3)).orderBy("id").collect()
