@@ -203,6 +203,15 @@ def topic_activity(topics: DataFrame, posts: DataFrame, comments: DataFrame, vot
                       F.coalesce("score", zero).cast("long").alias("score"), "last_post_at")
 
 
+def topic_members(topics: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
+    """(topic_id, user_id): who posted in a known topic, or commented or voted on one of its posts."""
+    here = posts.join(topics.select(F.col("id").alias("topic_id")), "topic_id", "left_semi")
+    # One row per post and user reaches the join, however often a user comes back to a post.
+    guests = comments.select("post_id", "user_id").unionByName(votes.select("post_id", "user_id")).where("user_id is not null").distinct()
+    return (here.where("user_id is not null").select("topic_id", "user_id")
+            .unionByName(guests.join(here.select(F.col("id").alias("post_id"), "topic_id"), "post_id").select("topic_id", "user_id")).distinct())
+
+
 def post_engagement(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """Per post: up, down and other votes, score, comments and distinct commenters."""
     v = vote_totals(votes).withColumnRenamed("post_id", "id")

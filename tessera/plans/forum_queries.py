@@ -15,6 +15,7 @@ from tessera.operators import approx as A
 from tessera.operators import forum as Q
 from tessera.operators import influence as I
 from tessera.operators import threads as T
+from tessera.operators.similar_sets import most_similar_sets
 from tessera.sources.schemas import FORUM_TABLES
 from tessera.sources.tables import load_tables
 
@@ -194,3 +195,11 @@ def user_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by PageRank over who answers whom."""
     db = load_forum(spark, data_dir, ["posts", "comments"])
     return I.page_rank(I.answer_links(db["posts"], db["comments"]))
+
+
+def related_topics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every topic the topics whose active users overlap most with its own, to suggest to its readers."""
+    db = load_forum(spark, data_dir, ["topics", "posts", "comments", "votes"])
+    members = Q.topic_members(db["topics"], db["posts"], db["comments"], db["votes"])
+    found = most_similar_sets(members, "topic_id", "user_id", k)
+    return found.select("topic_id", "rank", F.col("related_topic_id"), F.col("shared").alias("shared_users"), "similarity")
