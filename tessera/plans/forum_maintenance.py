@@ -19,6 +19,7 @@ from tessera.operators.repair import repair_forum
 from tessera.session import run_folder
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
 from tessera.sources.sinks import clustered_write, read_table_set, write_table_set
+from tessera.sources.stored import StoredTables
 from tessera.sources.tables import load_tables
 
 
@@ -41,11 +42,14 @@ def forum_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def votes_latest_per_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One current vote per user and post; the merged votes table is written as a new version."""
-    votes = _db(spark, data_dir, ["votes"])["votes"]
-    location = out_dir or run_folder(spark, "votes_latest_per_user")
-    write_table_set({"votes": Q.merge_latest_votes(votes)}, SCHEMAS, location)
-    return Q.latest_votes(votes)
+    """One current vote per user and post, after merging the votes of ``data_dir`` into the stored ones.
+
+    The table ``votes`` of ``out_dir`` (see :class:`StoredTables`) grows with every run; only the
+    buckets that new votes fall into are rewritten. Votes without a user stay in it as they are.
+    """
+    store = StoredTables(spark, out_dir or run_folder(spark, "votes_latest_per_user"))
+    store.merge("votes", _db(spark, data_dir, ["votes"])["votes"], ["user_id", "post_id"], Q.merge_latest_votes)
+    return store.read("votes").where("user_id is not null").select("user_id", "post_id", F.col("id").alias("vote_id"), "value", "created_at")
 
 
 def forum_clustered_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,15 +7,14 @@ tables and report their counts); :func:`forum_incremental_load` appends a second
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import normalize as N
-from tessera.session import path_exists, run_folder
+from tessera.session import run_folder
 from tessera.sources.schemas import FORUM_TABLES, LEGACY_TABLES, SCHEMAS
-from tessera.sources.sinks import read_table_set, write_table_set
+from tessera.sources.sinks import conform, read_table_set, write_table_set
+from tessera.sources.stored import StoredTables
 from tessera.sources.tables import load_tables
 
 
@@ -74,13 +73,14 @@ def migration_drop_report(spark: SparkSession, data_dir: str, as_of=N.AS_OF) ->
 
 
 def run_migration(bad_posts: DataFrame, bad_comments: DataFrame, location: str, as_of=N.AS_OF,
-                  on_violation: str = "fail") -> dict[str, str]:
-    """Validate, then write the five typed tables under ``location``; returns their paths.
+                  on_violation: str = "fail") -> StoredTables:
+    """Validate, then store the five typed tables in ``location``.
 
     ``on_violation="fail"`` raises :class:`MigrationError` before anything is written if a
     blocking rule is broken (blank comment text only warns). ``"quarantine"`` writes the
-    offending rows with their rule to ``location/quarantine`` and migrates the rest. The
-    targets are always written afresh, so a restart after a stop reloads from key 1.
+    offending rows with their rule to the table ``quarantine`` and migrates the rest. The
+    tables are loaded from key 1 and replace those of an earlier run all at once; until then, and if
+    this run is stopped, readers see the earlier ones.
     """
     if on_violation not in ("fail", "quarantine"):
         raise ValueError("on_violation must be 'fail' or 'quarantine'")
@@ -90,15 +90,14 @@ def run_migration(bad_posts: DataFrame, bad_comments: DataFrame, location: str,
         sample = blocking.limit(5).collect()
         if sample:
             raise MigrationError(f"legacy rows break the target schema, e.g. {[tuple(r) for r in sample]}")
-    else:
-        issues.write.mode("errorifexists").parquet(f"{location}/quarantine")
-    tables = N.migrate(bad_posts, bad_comments, as_of)
-    return write_table_set(tables, SCHEMAS, location, create_first=True)
+    tables = {name: conform(df, SCHEMAS[name]) for name, df in N.migrate(bad_posts, bad_comments, as_of).items()}
+    store = StoredTables(bad_posts.sparkSession, location)
+    store.replace(tables if on_violation == "fail" else {**tables, "quarantine": issues})
+    return store
 
 
-def table_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Row count per written table, read back from storage: (table_name, rows)."""
-    tables = read_table_set(spark, paths, SCHEMAS)
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count per table: (table_name, rows)."""
     parts = [tables[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
              for name in FORUM_TABLES if name in tables]
     out = parts[0]
@@ -111,15 +110,13 @@ def forum_migration(spark: SparkSession, data_dir: str, as_of=N.AS_OF, on_violat
                     out_dir: str | None = None) -> DataFrame:
     """The whole migration job; returns the written tables' row counts.
 
-    A run that was stopped can be started again: if ``out_dir`` exists, all five tables are loaded
-    from key 1 into a new folder below it, and what is there stays as it is.
+    A run that was stopped can be started again with the same ``out_dir``: all five tables are loaded
+    from key 1 and replace what is there. ``StoredTables(spark, out_dir)`` reads them.
     """
     bp, bc = _legacy(spark, data_dir)
     location = out_dir or run_folder(spark, "forum_migration")
-    if path_exists(spark, location):
-        location = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
-    paths = run_migration(bp, bc, location, as_of, on_violation)
-    return table_row_counts(spark, paths)
+    store = run_migration(bp, bc, location, as_of, on_violation)
+    return table_row_counts({name: store.read(name) for name in FORUM_TABLES})
 
 
 def split_batches(bad_posts: DataFrame, bad_comments: DataFrame):

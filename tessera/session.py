@@ -78,7 +78,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera-runs/{job}/{uuid.uuid4().hex}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -86,10 +86,10 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the cluster uses."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

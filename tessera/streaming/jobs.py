@@ -5,12 +5,9 @@ so rows arrive in file order and late rows are simply rows in a later file. Ever
 keeps its progress in a checkpoint folder; rerunning a job with the same ``out_dir``
 resumes from where it stopped without losing or double-counting rows.
 
-Sinks are idempotent per micro-batch: running results are written as a change log with
-one folder per batch id, and the current result is the latest logged value per key. A
-batch replayed after a failure writes a new attempt folder beside the first instead of
-replacing it; attempts of one batch hold the same rows, and readers use one of them. The
-feed job keeps one version of its (bounded) state per batch. The unwind job uses the
-exactly-once Parquet file sink.
+Running results are merged into a stored table, which holds the current value of every key and
+nothing else; a merge rewrites only the buckets that a batch touches, and a batch that is replayed
+after a failure is skipped. The unwind job uses the exactly-once Parquet file sink.
 
 Jobs run with ``availableNow`` triggers by default (process what is there, then stop), the
 mode a scheduler uses; pass ``trigger={"processingTime": "1 minute"}`` to keep running.
@@ -18,15 +15,14 @@ mode a scheduler uses; pass ``trigger={"processingTime": "1 minute"}`` to keep r
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.normalize import voter_triples
 from tessera.operators.ranking import top_k_per_group
-from tessera.session import is_file, path_exists, run_folder
+from tessera.session import is_file, run_folder
 from tessera.sources.schemas import SCHEMAS
+from tessera.sources.stored import StoredTables
 from tessera.sources.tables import table_path
 
 
@@ -55,30 +51,26 @@ def _run(stream, checkpoint: str, trigger: dict | None):
     return query
 
 
-def _attempt() -> str:
-    return "a" + uuid.uuid4().hex
-
+def _keep_current(stream: DataFrame, mode: str, location: str, keys: list[str], settle, schema: str, trigger: dict | None) -> DataFrame:
+    """Merge every batch of ``stream`` into the table ``current`` of ``location``; returns that table.
 
-def change_log_writer(log_path: str):
-    """foreachBatch sink: each batch's changed rows go to ``log_path/batch=<id>/attempt=<new>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{log_path}/batch={batch_id}/attempt={_attempt()}")
-    return write
+    ``settle`` says which of the stored and new rows of a key stay.
+    """
+    spark = stream.sparkSession
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        StoredTables(batch.sparkSession, location).merge("current", batch, keys, settle, batch=batch_id)
 
-def _one_attempt(df: DataFrame, key: str) -> DataFrame:
-    """Rows of one attempt per ``key`` value (the smallest attempt name)."""
-    chosen = df.groupBy(key).agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), [key, "attempt"], "left_semi")
+    _run(stream.writeStream.outputMode(mode).foreachBatch(merge), f"{location}/_checkpoint", trigger)
+    store = StoredTables(spark, location)
+    return store.read("current") if "current" in store.names() else spark.createDataFrame([], schema)
 
 
-def latest_from_log(spark: SparkSession, log_path: str, keys, columns, schema: str) -> DataFrame:
-    """The newest logged row per key of a change log (empty result if nothing was logged)."""
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], schema)
-    log = _one_attempt(spark.read.parquet(log_path), "batch")
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in columns])
+def largest(key: str, count: str, *others: str):
+    """Of the totals of a key, those that count most: totals over distinct rows only grow."""
+    def settle(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.max(count).alias(count), *(F.max_by(c, count).alias(c) for c in others))
+    return settle
 
 
 def running_scores(votes: DataFrame) -> DataFrame:
@@ -90,69 +82,36 @@ def running_scores(votes: DataFrame) -> DataFrame:
 def streaming_post_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """Keep post scores current from a stream of vote rows (repeats counted once)."""
-    location = out_dir or run_folder(spark, "streaming_post_scores")
-    stream = running_scores(stream_table(spark, data_dir, "votes"))
-    _run(stream.writeStream.outputMode("update").foreachBatch(change_log_writer(f"{location}/scores")),
-         f"{location}/_checkpoint", trigger)
-    return latest_from_log(spark, f"{location}/scores", ["post_id"], ["score", "votes"],
-                           "post_id bigint, score bigint, votes bigint")
+    return _keep_current(running_scores(stream_table(spark, data_dir, "votes")), "update", out_dir or run_folder(spark, "streaming_post_scores"),
+                         ["post_id"], largest("post_id", "votes", "score"), "post_id bigint, score bigint, votes bigint", trigger)
 
 
 def streaming_topic_comment_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    trigger: dict | None = None) -> DataFrame:
     """Comments per topic from a stream of comments joined to the static posts table."""
-    location = out_dir or run_folder(spark, "streaming_topic_comment_counts")
     posts = spark.read.schema(SCHEMAS["posts"]).parquet(table_path(data_dir, "posts")) \
         .select(F.col("id").alias("post_id"), "topic_id")
     comments = stream_table(spark, data_dir, "comments").dropDuplicates(["id"])
     counts = comments.join(posts, "post_id", "inner").groupBy("topic_id").agg(
         F.count(F.lit(1)).alias("comments"), F.max("created_at").alias("last_comment_at"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(change_log_writer(f"{location}/counts")),
-         f"{location}/_checkpoint", trigger)
-    return latest_from_log(spark, f"{location}/counts", ["topic_id"], ["comments", "last_comment_at"],
-                           "topic_id bigint, comments bigint, last_comment_at timestamp")
-
+    return _keep_current(counts, "update", out_dir or run_folder(spark, "streaming_topic_comment_counts"), ["topic_id"],
+                         largest("topic_id", "comments", "last_comment_at"), "topic_id bigint, comments bigint, last_comment_at timestamp", trigger)
 
-FEED_SCHEMA = "topic_id bigint, rank int, post_id bigint, created_at timestamp"
 
-
-def _feed_version(spark: SparkSession, root: str, before: int) -> DataFrame:
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], FEED_SCHEMA)
-    versions = spark.read.parquet(root)
-    last = versions.where(F.col("v") < before).agg(F.max("v")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return _one_attempt(versions.where(F.col("v") == last), "v").select("topic_id", "rank", "post_id", "created_at")
-
-
-def feed_merger(root: str, k: int):
-    """foreachBatch sink: merge a batch's newest posts into the stored per-topic feed.
-
-    Each batch first keeps its own k newest posts per topic, then merges them with the
-    previous feed version (at most k rows per topic) and writes version ``v=<batch id>``;
-    a replayed batch recomputes the same version from the same predecessor.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        order = [F.col("created_at").desc(), F.col("post_id").desc()]
-        fresh = top_k_per_group(batch.select("topic_id", F.col("id").alias("post_id"), "created_at"),
-                                ["topic_id"], order, k).drop("rank")
-        prev = _feed_version(spark, root, batch_id).drop("rank")
-        merged = prev.unionByName(fresh).dropDuplicates(["post_id"])
-        feed = top_k_per_group(merged, ["topic_id"], order, k)
-        feed.select("topic_id", "rank", "post_id", "created_at").write.mode("errorifexists").parquet(
-            f"{root}/v={batch_id}/attempt={_attempt()}")
-    return merge
+def newest_posts(k: int):
+    """The k newest posts of each topic, each post once."""
+    def settle(rows: DataFrame) -> DataFrame:
+        return top_k_per_group(rows.drop("rank").dropDuplicates(["post_id"]), ["topic_id"], [F.col("created_at").desc(), F.col("post_id").desc()], k)
+    return settle
 
 
 def streaming_latest_posts_by_topic(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None,
                                     trigger: dict | None = None) -> DataFrame:
     """Each topic's k newest posts, maintained from a stream of posts."""
-    location = out_dir or run_folder(spark, "streaming_latest_posts_by_topic")
     posts = stream_table(spark, data_dir, "posts").where(F.col("created_at").isNotNull())
-    _run(posts.writeStream.foreachBatch(feed_merger(f"{location}/feed", k)), f"{location}/_checkpoint", trigger)
-    return _feed_version(spark, f"{location}/feed", 1 << 62)
+    posts = posts.select("topic_id", F.lit(None).cast("int").alias("rank"), F.col("id").alias("post_id"), "created_at")
+    return _keep_current(posts, "append", out_dir or run_folder(spark, "streaming_latest_posts_by_topic"), ["topic_id"], newest_posts(k),
+                         "topic_id bigint, rank int, post_id bigint, created_at timestamp", trigger)
 
 
 def unwind_stream(bad_posts: DataFrame) -> DataFrame:

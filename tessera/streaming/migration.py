@@ -1,75 +1,83 @@
 """Continuous legacy-to-normalised migration.
 
-Legacy posts and comments land as Parquet files in one folder. A single stream reads both
-kinds (the file name tells them apart), so one writer owns the five target tables. Each
-micro-batch is applied as an incremental load: new names get keys after the largest
-stored key, posts and comments keep their source ids, votes are unwound from the posts'
-voter lists, and rows already present are skipped. Replaying a batch after a failure is
-therefore a no-op, which makes the sink idempotent. Comments whose post has not arrived
-yet wait in a side table and are loaded with the batch that brings the post, so the order
-of arrival does not matter.
+Legacy posts and comments land as Parquet files in one folder. Each of the five tables is a stream
+of its own over them, with the same rules as the migration of a whole dump:
+
+* a name's key is its hash, so no batch has to look up the names that came before;
+* each name, post and comment is written when it first arrives, and never again;
+* comments and posts are joined as streams. A comment that comes before its post waits in the
+  state under its post's id and is written with the batch that brings the post, and the other way
+  round.
+
+So a batch's work follows its own rows, not what has been loaded so far. What has to be remembered
+are the ids and names seen; the RocksDB state store keeps them on the executors' disks, with
+checkpoints in the shared folder. Hashes have 64 bits: among ten million names, the odds that any
+two share a key are about 1 to 370,000.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import non_blank, split_tokens
 from tessera.operators import normalize as N
-from tessera.plans.forum_migration import append_increment, table_row_counts
-from tessera.session import path_exists, run_folder
+from tessera.plans.forum_migration import table_row_counts
+from tessera.session import is_file, path_exists, run_folder
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
-from tessera.sources.sinks import create_tables
-
-LEGACY_UNION = ("id BIGINT, topic STRING, username STRING, title STRING, url STRING, text_content STRING, "
-                "upvotes STRING, downvotes STRING, post_id BIGINT")
+from tessera.sources.sinks import conform
+from tessera.sources.tables import table_path
 
 
-def legacy_stream(spark: SparkSession, landing_dir: str, pattern: str = "bad_{posts,comments}*.parquet") -> DataFrame:
-    """Both legacy tables as one stream, tagged with ``kind`` = 'post' or 'comment'."""
-    src = spark.readStream.schema(LEGACY_UNION).option("pathGlobFilter", pattern).parquet(landing_dir)
-    kind = F.when(F.col("_metadata.file_name").startswith("bad_comments"), F.lit("comment")).otherwise(F.lit("post"))
-    return src.select("*", kind.alias("kind"))
+def landing_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """All files of a legacy table, those still to come included: ``<name>*.parquet``, or a folder of that name."""
+    reader, folder = spark.readStream.schema(SCHEMAS[name]), table_path(landing_dir, name)
+    if path_exists(spark, folder) and not is_file(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(landing_dir)
 
 
-def migration_batch_writer(paths: dict[str, str], waiting: str, as_of=N.AS_OF):
-    """foreachBatch sink applying one micro-batch of legacy rows to the stored tables.
+def _usable(name: Column, most: int) -> Column:
+    return non_blank(name) & (F.length(name) <= most)
 
-    ``waiting`` is the table of comments without a post so far. Rows stay in it after their
-    post came: comments that are stored already are skipped, so a replayed batch finds them again.
-    """
-    post_cols = SCHEMAS["bad_posts"].fieldNames()
-    comment_cols = SCHEMAS["bad_comments"].fieldNames()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.checkpoint(eager=True)
-        posts = rows.where(F.col("kind") == "post").select(post_cols).dropDuplicates(["id"])
-        comments = rows.where(F.col("kind") == "comment").select(comment_cols)
-        spark = batch.sparkSession
-        due = (spark.read.schema(SCHEMAS["bad_comments"]).parquet(waiting)
-               .join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi").select(comment_cols))
-        append_increment(spark, paths, posts, comments.unionByName(due).dropDuplicates(["id"]), as_of)
-        stored = spark.read.schema(SCHEMAS["posts"]).parquet(paths["posts"]).select(F.col("id").alias("post_id"))
-        early = comments.where("post_id is not null").join(stored, "post_id", "left_anti")
-        early.select(comment_cols).write.mode("append").parquet(waiting)
-    return apply
+def migrated_streams(bad_posts: DataFrame, bad_comments: DataFrame, as_of=N.AS_OF) -> dict[str, DataFrame]:
+    """The five tables as streams of new rows, from streams of legacy posts and comments."""
+    now = F.lit(as_of).cast("timestamp")
+    user, topic = F.col("username"), F.col("topic")
+    named = F.array_distinct(F.concat(F.array("username"), split_tokens(F.col("upvotes")), split_tokens(F.col("downvotes"))))
+    names = bad_posts.select(F.explode(named).alias("username")).unionByName(bad_comments.select("username"))
+    kept = bad_posts.where(_usable(topic, N.MAX_TOPIC) & _usable(user, N.MAX_USERNAME)).dropDuplicates(["id"])
+    votes = N.resolved_votes(kept).where(F.length("username") <= N.MAX_USERNAME)
+    comments = bad_comments.where(F.col("text_content").isNotNull() & F.col("post_id").isNotNull() & _usable(user, N.MAX_USERNAME))
+    return {
+        "users": names.where(_usable(user, N.MAX_USERNAME)).dropDuplicates(["username"])
+        .select(F.xxhash64("username").alias("id"), "username", now.alias("last_login_at"), now.alias("created_at")),
+        "topics": bad_posts.select("topic").where(_usable(topic, N.MAX_TOPIC)).dropDuplicates(["topic"])
+        .select(F.xxhash64("topic").alias("id"), topic.alias("name"), F.lit("").alias("description"), F.lit(None).alias("created_by"), now.alias("created_at")),
+        "posts": N.clean_post_content(kept).select(
+            "id", F.xxhash64("topic").alias("topic_id"), F.xxhash64("username").alias("user_id"), "title", "url", "text_content", now.alias("created_at")),
+        "comments": comments.dropDuplicates(["id"]).join(kept.select(F.col("id").alias("post_id")), "post_id")
+        .select("id", "post_id", F.xxhash64("username").alias("user_id"), F.lit(None).alias("parent_comment_id"), "text_content", now.alias("created_at")),
+        "votes": votes.select(F.xxhash64("post_id", "username").alias("id"), "post_id", F.xxhash64("username").alias("user_id"), "value", now.alias("created_at")),
+    }
 
 
 def streaming_forum_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=N.AS_OF,
                               trigger: dict | None = None) -> DataFrame:
-    """Migrate legacy files as they land in ``data_dir``; returns the tables' row counts."""
+    """Migrate legacy files as they land in ``data_dir``; returns the tables' row counts.
+
+    By default what has landed is processed, and a later run with the same ``out_dir`` goes on from
+    there. Each table has its own progress, so a reader may see a post shortly before its author.
+    """
     location = out_dir or run_folder(spark, "streaming_forum_migration")
-    paths = {name: f"{location}/{name}" for name in FORUM_TABLES}
-    if not path_exists(spark, paths["users"]):
-        create_tables(spark, {name: SCHEMAS[name] for name in FORUM_TABLES}, location)
-    waiting = f"{location}/waiting_comments"
-    if not path_exists(spark, waiting):
-        create_tables(spark, {"waiting_comments": SCHEMAS["bad_comments"]}, location)
-    query = (legacy_stream(spark, data_dir).writeStream.foreachBatch(migration_batch_writer(paths, waiting, as_of))
-             .option("checkpointLocation", f"{location}/_checkpoint")
-             .trigger(**(trigger or {"availableNow": True})).start())
+    streams = migrated_streams(*(landing_stream(spark, data_dir, name) for name in ("bad_posts", "bad_comments")), as_of)
+    queries = [conform(df, SCHEMAS[name]).writeStream.format("parquet").option("path", f"{location}/{name}")
+               .option("checkpointLocation", f"{location}/_checkpoints/{name}").trigger(**(trigger or {"availableNow": True})).start()
+               for name, df in streams.items()]
     if trigger is None or trigger.get("availableNow"):
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return table_row_counts(spark, paths)
+        for query in queries:
+            query.awaitTermination()
+    tables = {name: f"{location}/{name}" for name in FORUM_TABLES}
+    return table_row_counts({name: spark.read.schema(SCHEMAS[name]).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], SCHEMAS[name])
+                             for name, path in tables.items()})

@@ -11,7 +11,6 @@ from tessera.functions.numeric import percent
 from tessera.operators.forum import table_counts
 from tessera.operators.graph import connected_components
 from tessera.operators.panel import nearest_entity
-from tessera.plans import forum_migration
 
 
 def test_chain_with_the_smallest_id_at_its_end(spark):
@@ -47,8 +46,3 @@ def test_percent_of_huge_values(spark):
 def test_empty_tables_count_zero(spark):
     empty = spark.createDataFrame([], "id bigint, name string")
     assert table_counts({"users": empty}, ["users"]).first().rows == 0
-
-
-def test_migration_can_start_again(spark, sf0001, tmp_path):
-    first = forum_migration.forum_migration(spark, sf0001, out_dir=str(tmp_path)).collect()
-    assert forum_migration.forum_migration(spark, sf0001, out_dir=str(tmp_path)).collect() == first

@@ -10,6 +10,7 @@ from tessera.operators import normalize as N
 from tessera.plans import forum_migration as M
 from tessera.plans import oracle_sql
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
+from tessera.sources.stored import StoredTables
 from tessera.streaming.migration import streaming_forum_migration
 from tests.compare import assert_same_rows, duck
 
@@ -59,10 +60,10 @@ def test_vote_conflict_fails_or_quarantines(spark, tmp_path):
     with pytest.raises(M.MigrationError):
         M.run_migration(conflicted, bc, str(tmp_path / "fail"))
     assert not (tmp_path / "fail" / "users").exists()
-    paths = M.run_migration(conflicted, bc, str(tmp_path / "q"), on_violation="quarantine")
-    votes = spark.read.parquet(paths["votes"])
+    stored = M.run_migration(conflicted, bc, str(tmp_path / "q"), on_violation="quarantine")
+    votes = stored.read("votes")
     assert votes.where(F.col("user_id") == 3).count() == 0
-    quarantine = spark.read.parquet(str(tmp_path / "q" / "quarantine"))
+    quarantine = stored.read("quarantine")
     assert quarantine.where((F.col("rule") == "vote_conflict") & (F.col("value") == "bob")).count() == 1
 
 
@@ -86,7 +87,7 @@ def test_long_blank_names_break_no_rule(spark, tmp_path):
         .withColumn("topic", F.when(F.col("id") == 3, blank).otherwise(F.col("topic")))
     bc = bc.withColumn("username", F.when(F.col("id") == 3, blank).otherwise(F.col("username")))
     assert [r.rule for r in N.raw_validation(bp, bc).collect()] == ["blank_comment_text"]
-    assert spark.read.parquet(M.run_migration(bp, bc, str(tmp_path / "x"))["posts"]).count() == 2
+    assert M.run_migration(bp, bc, str(tmp_path / "x")).read("posts").count() == 2
 
 
 def test_keys_survive_repartitioning(spark):
@@ -101,8 +102,8 @@ def test_rerun_is_identical(spark, sf0001, tmp_path):
     second = M.forum_migration(spark, sf0001, out_dir=str(tmp_path / "b")).orderBy("table_name").collect()
     assert first == second
     for name in ("users", "votes", "posts"):
-        a = spark.read.parquet(str(tmp_path / "a" / name))
-        b = spark.read.parquet(str(tmp_path / "b" / name))
+        a = StoredTables(spark, str(tmp_path / "a")).read(name)
+        b = StoredTables(spark, str(tmp_path / "b")).read(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -18,6 +18,7 @@ from tessera.operators.forum import dedupe
 from tessera.operators.ranking import position_within
 from tessera.plans import forum_queries, panel_reports
 from tessera.sources.schemas import SCHEMAS
+from tessera.sources.stored import StoredTables
 from tessera.streaming import jobs as S
 from tests.compare import duck
 
@@ -199,16 +200,12 @@ def test_year_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,1990)" in plan or "EqualTo(year,1990)" in plan
 
 
-def test_replayed_batch_is_read_once(spark):
-    out = tempfile.mkdtemp(prefix="change-log-")
-    write = S.change_log_writer(f"{out}/log")
-    first = spark.createDataFrame([(1, 5, 2), (2, -1, 1)], "post_id bigint, score bigint, votes bigint")
-    write(first, 0)
-    write(first, 0)  # the same batch written again, as after a restart
-    write(spark.createDataFrame([(1, 6, 3)], "post_id bigint, score bigint, votes bigint"), 1)
-    rows = S.latest_from_log(spark, f"{out}/log", ["post_id"], ["score", "votes"],
-                             "post_id bigint, score bigint, votes bigint").collect()
-    assert sorted(tuple(r) for r in rows) == [(1, 6, 3), (2, -1, 1)]
+def test_replayed_batch_counts_once(spark, tmp_path):
+    store, newest = StoredTables(spark, str(tmp_path)), S.largest("post_id", "votes", "score")
+    batches = [[(1, 5, 2), (2, -1, 1)], [(1, 5, 2), (2, -1, 1)], [(1, 6, 3)]]
+    for rows, number in zip(batches, (0, 0, 1)):  # the first batch comes again, as after a restart
+        store.merge("current", spark.createDataFrame(rows, "post_id bigint, score bigint, votes bigint"), ["post_id"], newest, batch=number)
+    assert sorted((r.post_id, r.score, r.votes) for r in store.read("current").collect()) == [(1, 6, 3), (2, -1, 1)]
 
 
 def test_a_hot_key_is_numbered_across_partitions(spark):
