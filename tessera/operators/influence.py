@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.forum import dedupe, latest_votes
+from tessera.operators.graph import connected_components
 from tessera.session import shared_dir
 
 
@@ -78,3 +79,50 @@ def reciprocal_voters(posts: DataFrame, votes: DataFrame) -> DataFrame:
     return (pairs.join(given.toDF("user_a", "given_a"), "user_a").join(given.toDF("user_b", "given_b"), "user_b")
             .select("user_a", "user_b", "a_to_b", "b_to_a", (F.col("a_to_b") / F.col("given_a")).alias("a_share"),
                     (F.col("b_to_a") / F.col("given_b")).alias("b_share")))
+
+
+def cores(partners: DataFrame) -> DataFrame:
+    """(a, partners, core) for an undirected graph given in both directions as distinct (a, b).
+
+    A vertex is in a k-core if it has k partners that are, too. Each vertex starts with the number
+    of its partners and takes, round after round, the largest k such that k of them have at least k.
+    These numbers only fall, and they stop at the cores.
+    """
+    state = partners.groupBy("a").agg(F.count("*").alias("partners")).withColumn("core", F.col("partners")).checkpoint()
+    down = Window.partitionBy("a").orderBy(F.col("value").desc())
+    while True:
+        values = partners.join(state.select(F.col("a").alias("b"), F.col("core").alias("theirs")), "b").join(state, "a")
+        # At most as many different values as a vertex's core reach its window.
+        counted = values.groupBy("a", F.least("theirs", "core").alias("value")).agg(F.count("*").alias("n"))
+        new = counted.withColumn("n", F.sum("n").over(down)).groupBy("a").agg(F.max(F.least("n", "value")).alias("new"))
+        state = state.join(new, "a").select("a", "partners", F.col("core").alias("before"), F.col("new").alias("core")).checkpoint()
+        if state.where("before <> core").isEmpty():
+            return state.drop("before")
+        state = state.drop("before")
+
+
+def vote_rings(pairs: DataFrame) -> DataFrame:
+    """(user_id, partners, core, ring_id) for the users of (user_a, user_b), pairs who back each other.
+
+    Rings are joined from the tightest cores down: at each level the links whose looser end has that
+    core connect what the levels above have left apart, so every link is followed once.
+    """
+    shared_dir(pairs.sparkSession)
+    known = pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b")).where("a <> b")
+    partners = known.unionByName(known.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    found = cores(partners)
+    one_way = partners.where("a < b").join(found.select("a", F.col("core").alias("core_a")), "a")
+    links = one_way.join(found.select(F.col("a").alias("b"), F.col("core").alias("core_b")), "b") \
+        .select("a", "b", F.least("core_a", "core_b").alias("level")).checkpoint()
+    rings, done = found.withColumn("ring", F.col("a")), []
+    for (level,) in links.select("level").distinct().orderBy(F.desc("level")).collect():
+        named = links.where(F.col("level") == level).join(rings.select("a", F.col("ring").alias("ring_a")), "a") \
+            .join(rings.select(F.col("a").alias("b"), F.col("ring").alias("ring_b")), "b")
+        joined = connected_components(named.select("ring_a", "ring_b").distinct(), "ring_a", "ring_b")
+        rings = rings.join(joined.withColumnRenamed("vertex", "ring"), "ring", "left") \
+            .select("a", "partners", "core", F.coalesce("component", "ring").alias("ring")).checkpoint()
+        done.append(rings.where(F.col("core") == level))
+    out = rings.limit(0) if not done else done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("a").alias("user_id"), "partners", F.col("core").cast("int"), F.col("ring").alias("ring_id"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import utc_iso
-from tessera.operators.forum import dedupe
+from tessera.operators.forum import dedupe, oldest_first
 from tessera.operators.graph import FOUND, climb, connected_components, cycle_members
+from tessera.operators.ranking import position_within
 
 
 def thread_levels(comments: DataFrame, max_depth: int = 3, post_id: int | None = None) -> DataFrame:
@@ -134,3 +135,32 @@ def thread_participants(comments: DataFrame) -> DataFrame:
         F.max(F.when(F.col("user_id").isNotNull(), F.col("n"))).alias("top"))
     return per_root.select("root_comment_id", F.col("comments").cast("long").alias("comments"), "participants",
                            F.round(F.col("top") / F.col("comments"), 6).alias("top_participant_share"))
+
+
+def comment_intervals(comments: DataFrame) -> DataFrame:
+    """Comments numbered in reading order: (id, root_post_id, depth, position, last_position).
+
+    Each comment is followed by its replies, oldest first, each with all beneath it. What lies
+    beneath a comment is then the range of positions after its own up to ``last_position`` on the
+    same page. The comment to read next is the first reply or, beneath which there is none, what
+    follows the nearest comment above (or the comment itself) that has a younger sibling. Both that
+    comment and the distance to the end of the page are found by doubling steps, so neither deep
+    chains nor long pages take more than about log2 of their length in rounds.
+    """
+    times = dedupe(comments).select("id", F.col("parent_comment_id").alias("parent"), "created_at")
+    reached = full_threads(comments).select("id", "root_post_id", "depth").join(times, "id")
+    family = [F.col("parent").isNull().alias("top"), F.coalesce("parent", "root_post_id").alias("above")]
+    placed = position_within(reached.select("*", *family), ["top", "above"], oldest_first(), "place").checkpoint()
+    younger = placed.select("top", "above", (F.col("place") - 1).alias("place"), F.col("id").alias("sibling"))
+    replies = placed.where("not top and place = 1").select(F.col("above").alias("id"), F.col("id").alias("reply"))
+    tree = placed.join(younger, ["top", "above", "place"], "left").join(replies, "id", "left") \
+        .select("id", "root_post_id", "depth", "parent", "sibling", "reply").checkpoint()
+
+    left = climb(tree.select("id", "parent", F.col("sibling").isNotNull().alias("marked"))).where(F.col("status") == FOUND)
+    after = left.select("id", "found").join(tree.select(F.col("id").alias("found"), F.col("sibling").alias("after")), "found").drop("found")
+    listed = tree.join(after, "id", "left").select("id", "root_post_id", "depth", "after", F.coalesce("reply", "after").alias("next")).checkpoint()
+    to_go = climb(listed.select("id", F.col("next").alias("parent"), F.col("next").isNull().alias("marked"))).select("id", "dist")
+    sizes = listed.groupBy("root_post_id").agg(F.count("*").alias("n"))
+    numbered = listed.join(to_go, "id").join(sizes, "root_post_id").withColumn("position", F.col("n") - F.col("dist")).checkpoint()
+    ends = numbered.select(F.col("id").alias("after"), (F.col("position") - 1).alias("last_position"))
+    return numbered.join(ends, "after", "left").select("id", "root_post_id", "depth", "position", F.coalesce("last_position", "n").alias("last_position"))

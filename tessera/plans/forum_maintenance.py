@@ -18,7 +18,7 @@ from tessera.operators.integrity import integrity_audit
 from tessera.operators.repair import repair_forum
 from tessera.session import run_folder
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
-from tessera.sources.sinks import clustered_write, read_table_set, write_table_set
+from tessera.sources.sinks import clustered_write, curve_write, read_table_set, write_table_set
 from tessera.sources.stored import StoredTables
 from tessera.sources.tables import load_tables
 
@@ -52,19 +52,23 @@ def votes_latest_per_user(spark: SparkSession, data_dir: str, out_dir: str | Non
     return store.read("votes").where("user_id is not null").select("user_id", "post_id", F.col("id").alias("vote_id"), "value", "created_at")
 
 
-def forum_clustered_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forum_clustered_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None, one_copy: bool = False) -> DataFrame:
     """Rewrite posts, comments and votes laid out for keyed, newest-first reads.
 
     posts by (topic_id, newest first) with a bloom filter on url, a second copy of posts
     by (user_id, newest first), comments by (post_id, parent_comment_id, oldest first) and
-    votes by post_id. Returns the distinct rows written per table, read back from storage.
+    votes by post_id. With ``one_copy``, posts are written once, in an order that serves lookups by
+    topic, user and time alike, but doesn't sort them newest first. Returns the distinct rows written per table, read back from storage.
     """
     db = _db(spark, data_dir, ["posts", "comments", "votes"])
     location = out_dir or run_folder(spark, "forum_clustered_layout")
     newest = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
-    posts = clustered_write(db["posts"].distinct(), f"{location}/posts_by_topic", ["topic_id"], newest,
-                            bloom_columns=["url", "user_id"])
-    clustered_write(db["posts"].distinct(), f"{location}/posts_by_user", ["user_id"], newest, bloom_columns=["url"])
+    if one_copy:
+        posts = curve_write(db["posts"].distinct(), f"{location}/posts", ["topic_id", "user_id", "created_at"])
+    else:
+        posts = clustered_write(db["posts"].distinct(), f"{location}/posts_by_topic", ["topic_id"], newest,
+                                bloom_columns=["url", "user_id"])
+        clustered_write(db["posts"].distinct(), f"{location}/posts_by_user", ["user_id"], newest, bloom_columns=["url"])
     comments = clustered_write(db["comments"].distinct(), f"{location}/comments", ["post_id", "parent_comment_id"],
                                [F.col("created_at").asc_nulls_last(), F.col("id").asc()])
     votes = clustered_write(db["votes"].distinct(), f"{location}/votes", ["post_id"], ["user_id", "id"])

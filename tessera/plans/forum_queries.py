@@ -203,3 +203,13 @@ def related_topics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     members = Q.topic_members(db["topics"], db["posts"], db["comments"], db["votes"])
     found = most_similar_sets(members, "topic_id", "user_id", k)
     return found.select("topic_id", "rank", F.col("related_topic_id"), F.col("shared").alias("shared_users"), "similarity")
+
+
+def comment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All comments in reading order, numbered so that whatever lies beneath one is a range."""
+    return T.comment_intervals(load_forum(spark, data_dir, ["comments"])["comments"])
+
+
+def vote_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of users who upvote each other's posts, and how tightly each user is tied into one."""
+    return I.vote_rings(reciprocal_voters(spark, data_dir))

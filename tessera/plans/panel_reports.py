@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import panel as P
+from tessera.operators.turning_points import turning_points
 from tessera.session import run_folder
-from tessera.sources.schemas import PANEL_TABLES
+from tessera.sources.schemas import SCHEMAS, PANEL_TABLES
 from tessera.sources.sinks import export_csv, write_partitioned
 from tessera.sources.tables import load_tables, register_view
 
@@ -145,3 +146,13 @@ def gap_filled_panel(spark: SparkSession, data_dir: str, first_year: int = T0, l
     """One row per entity and year: repeated keys settled, gaps between known years filled."""
     t = load_tables(spark, data_dir, ["forest_area", "land_area"])
     return P.gap_filled_panel(t["forest_area"], t["land_area"], first_year, last_year)
+
+
+def forest_turning_points(spark: SparkSession, data_dir: str, first_year: int = T0, last_year: int = T1) -> DataFrame:
+    """The years in which each entity's forest trend changed, with the trend of every piece between them.
+
+    Only reported areas count, one per year as in :func:`gap_filled_panel`.
+    """
+    forest, no_land = load_tables(spark, data_dir, ["forest_area"])["forest_area"], spark.createDataFrame([], SCHEMAS["land_area"])
+    reported = P.gap_filled_panel(forest, no_land, first_year, last_year).where("forest_source = 'reported'")
+    return turning_points(reported, "country_code", "year", "forest_area_sqkm")

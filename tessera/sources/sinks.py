@@ -75,6 +75,30 @@ def clustered_write(df: DataFrame, path: str, cluster_cols, order_cols, bloom_co
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def curve_write(df: DataFrame, path: str, columns: list[str], files: int | None = None, bits: int = 6) -> DataFrame:
+    """Lay one copy of a table out for lookups by any of several columns.
+
+    Each column's values are divided into ``2 ** bits`` equally full ranges. Rows are written in
+    the order of a Z-curve through these ranges, so each file holds a small range of every column,
+    and the statistics in the files rule most of them out whichever column is asked for. Columns
+    are numbers, dates or timestamps; NULL comes first.
+    """
+    cuts = df.agg(*(F.percentile_approx(c, [k / 2**bits for k in range(1, 2**bits)], 10000).alias(c) for c in columns)).first()
+    order = F.lit(0).cast("bigint")
+    for j, column in enumerate(columns):
+        limits = sorted(set(cuts[column] or []))
+        part = F.lit(0)
+        for limit in limits:
+            part += F.coalesce((F.col(column) > F.lit(limit)).cast("int"), F.lit(0))
+        for i in range(bits):
+            order = order.bitwiseOR(F.shiftleft(F.shiftright(part, i).bitwiseAND(1).cast("bigint"), i * len(columns) + j))
+    keys = ["_curve", *columns]
+    placed = df.withColumn("_curve", order)
+    placed = placed.repartitionByRange(files, *keys) if files else placed.repartitionByRange(*keys)
+    placed.sortWithinPartitions(*keys).drop("_curve").write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def create_tables(spark: SparkSession, specs: dict[str, StructType], location: str) -> dict[str, str]:
     """Create empty typed Parquet tables ``location/<name>`` for each schema; returns their paths."""
     paths = {}

@@ -15,7 +15,7 @@ QUERY_JOBS = [
     "user_activity_summary", "topic_activity_summary", "post_engagement", "comment_thread_depth3",
     "full_comment_threads", "thread_sizes", "comment_cycles", "cross_post_replies", "user_reply_components",
     "post_vote_timeline", "thread_participants", "topic_growth", "user_retention",
-    "vote_velocity", "reciprocal_voters", "related_topics",
+    "vote_velocity", "reciprocal_voters", "related_topics", "comment_intervals",
 ]
 MAINTENANCE_JOBS = [
     "forum_integrity_audit", "forum_table_counts", "votes_latest_per_user", "forum_clustered_layout",

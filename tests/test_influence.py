@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from tessera.operators.influence import answer_links, page_rank
+from tessera.operators.influence import answer_links, page_rank, vote_rings
 from tessera.operators.integrity import integrity_audit
 from tessera.plans import forum_maintenance
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
@@ -53,3 +56,39 @@ def test_repaired_tables_pass_the_audit(spark, odd_dir, tmp_path):
     for name in FORUM_TABLES:
         dropped = spark.read.parquet(str(tmp_path / "dropped" / name)).select("id").distinct().count()
         assert db[name].count() + dropped == source[name].select("id").distinct().count()
+
+
+def peeled(pairs):
+    """Cores by removing the least connected user again and again, rings by walking."""
+    near = defaultdict(set)
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    left, core, k = {v: len(n) for v, n in near.items()}, {}, 0
+    while left:
+        v = min(left, key=left.get)
+        k = max(k, left.pop(v))
+        core[v] = k
+        for u in near[v] & left.keys():
+            left[u] -= 1
+    out = []
+    for v in near:
+        seen, todo = {v}, [v]
+        while todo:
+            new = {u for u in near[todo.pop()] if core[u] >= core[v]} - seen
+            seen |= new
+            todo += new
+        out.append((v, len(near[v]), core[v], min(seen)))
+    return sorted(out)
+
+
+def test_rings_equal_peeling_one_by_one(spark):
+    rng = random.Random(31)
+    pairs = [(a, b) for a in range(10, 18) for b in range(a + 1, 18)] + [(a, b) for a in range(30, 35) for b in range(a + 1, 35)]
+    pairs += [(17, 20), (20, 30), (3, 20)] + [(i, i + 1) for i in range(50, 56)] + [tuple(sorted(rng.sample(range(80, 100), 2))) for _ in range(45)]
+    found = vote_rings(spark.createDataFrame(pairs + pairs[:5], "user_a bigint, user_b bigint"))
+    assert sorted(map(tuple, found.collect())) == peeled(pairs)
+
+
+def test_no_pairs_give_no_rings(spark):
+    assert vote_rings(spark.createDataFrame([], "user_a bigint, user_b bigint")).count() == 0

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tessera.plans import forum_maintenance, panel_reports
 from tessera.sources.schemas import SCHEMAS
-from tessera.sources.sinks import clustered_write, export_csv, write_table_set
+from tessera.sources.sinks import clustered_write, curve_write, export_csv, write_table_set
 
 
 def _same(a, b):
@@ -75,3 +76,26 @@ def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
     main(["post_scores", sf0001, "--out", str(tmp_path / "scores")])
     assert spark.read.parquet(str(tmp_path / "scores")).count() == \
         spark.read.parquet(os.path.join(sf0001, "posts.parquet")).count()
+
+
+def files_with(path, column, value):
+    """How many files' statistics admit the value, and how many files there are."""
+    read = total = 0
+    for file in path.glob("*.parquet"):
+        groups = pq.ParquetFile(file).metadata
+        at = groups.schema.names.index(column)
+        stats = [groups.row_group(i).column(at).statistics for i in range(groups.num_row_groups)]
+        read += any(s.min <= value <= s.max for s in stats)
+        total += 1
+    return read, total
+
+
+def test_one_copy_serves_lookups_by_each_column(spark, tmp_path):
+    df = spark.range(40000).select("id", (F.xxhash64("id") % 500).alias("topic_id"), (F.xxhash64("id", F.lit(1)) % 3000).alias("user_id"))
+    df = df.unionByName(spark.createDataFrame([(-1, None, 5), (-2, 7, None)], df.schema))
+    back = curve_write(df, str(tmp_path / "curve"), ["topic_id", "user_id"], files=64)
+    assert _same(back, df)
+    for column in ("topic_id", "user_id"):
+        for value in (-400, 0, 17, 333):
+            read, total = files_with(tmp_path / "curve", column, value)
+            assert total == 64 and 0 < read <= 20
