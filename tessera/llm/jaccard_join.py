@@ -165,27 +165,49 @@ def with_least_distance(members: DataFrame, profiles: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "pivot bigint, set_key bigint, n_shingles bigint, bound double")
 
 
-def texts_of(keys: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """(set_key, text) for the given set keys; a repeated id can bring a wrong text, too."""
-    first = rows.groupBy("set_key").agg(F.min("doc_id").alias("first")).join(keys.distinct(), "set_key").select("first", "set_key").checkpoint()
-    slots = first.select(F.pmod(F.xxhash64("first"), F.lit(SLOTS)).alias("slot")).distinct()
-    some = docs.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))).join(F.broadcast(slots), "slot", "left_semi")
-    return some.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).select("set_key", "text")
+def texts_of(places: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``places``, rows with a ``set_key``, with the ``text`` of one document that has this set."""
+    first = rows.groupBy("set_key").agg(F.min(F.struct("hash", "doc_id")).alias("first"))
+    wanted = places.join(first, "set_key").select(*places.columns, F.col("first.hash").alias("first_hash"), F.col("first.doc_id").alias("first_id")).checkpoint()
+    slots = wanted.select(F.pmod("first_hash", F.lit(SLOTS)).alias("slot")).distinct()
+    some = docs.withColumn("slot", F.pmod("hash", F.lit(SLOTS))).join(F.broadcast(slots), "slot", "left_semi")
+    return some.join(wanted, F.expr("hash = first_hash and doc_id <=> first_id")).select(*places.columns, "text")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (src, dst) of set keys whose texts are similar; compares the whole sets."""
-    texts = texts_of(pairs.select(F.explode(F.array("src", "dst")).alias("set_key")), docs, rows)
-    both = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+def compared_to_pivot(width: int, percent: int):
+    """Links (src, dst) of pivots to similar documents; each pivot's text comes right before theirs."""
+    def run(batches):
+        place, pivot, last = None, None, None
+        for batch in batches:
+            found = []
+            for rows, texts in pieces(batch, batch["text"]):
+                columns = (rows[c].to_pylist() for c in ("pivot", "part", "member", "set_key"))
+                for src, part, member, key, own in zip(*columns, shingle_sets(texts, width)):
+                    if (src, part) != place:
+                        place, pivot, last = (src, part), own, src
+                    # Repeated rows bring a text more than once.
+                    if member and key != last:
+                        last, same = key, int(shared_sizes(pivot, [own])[0])
+                        if 100 * same >= percent * (len(pivot) + len(own) - same):
+                            found.append((src, key))
+            yield from edge_table(found).to_batches()
+
+    return run
+
 
-    def compute(texts, others, keys, other_keys):
-        found = []
-        for a, b, k, m in zip(shingle_sets(texts, width), shingle_sets(others, width), keys.to_pylist(), other_keys.to_pylist()):
-            same = int(shared_sizes(a, [b])[0]) if len(a) and len(b) else 0
-            found.append(100 * same >= percent * (len(a) + len(b) - same) and set_key(a) == int(k) and set_key(b) == int(m))
-        return [found]
+def links_to_pivots(close: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (src, dst) of pivots and documents whose texts are similar; compares the whole sets.
 
-    return with_text_columns(both, "similar boolean", compute, ["src_text", "dst_text", "src", "dst"], ["src", "dst"]).where("similar").select("src", "dst")
+    Each text goes straight to its pivots. A large region is dealt out in parts, each with the pivot's text.
+    """
+    parts = close.groupBy("src").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part")
+    members = close.join(parts, "src").select(F.col("src").alias("pivot"), part, F.lit(True).alias("member"), F.col("dst").alias("set_key"))
+    pivots = parts.select(F.col("src").alias("pivot"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("member"),
+                          F.col("src").alias("set_key"))
+    placed = texts_of(members.unionByName(pivots), docs, rows)
+    return (placed.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "member", "set_key")
+            .mapInArrow(compared_to_pivot(width, percent), "src bigint, dst bigint"))
 
 
 def candidates_in_block(percent: int):
@@ -270,8 +292,7 @@ def links_of_candidates(candidates: DataFrame, docs: DataFrame, rows: DataFrame,
     groups = connected_components(candidates).select(F.col("vertex").alias("set_key"), F.col("component").alias("group"))
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
-    placed = placed.join(texts_of(groups.select("set_key"), docs, rows), "set_key") \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = texts_of(placed, docs, rows).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = placed.select("group", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "set_key", "text")
     return cells.groupBy("group", "row", "column").applyInArrow(links_in_group(percent, width), "src bigint, dst bigint")
 
@@ -308,8 +329,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         sets, keys, marks = read(texts, lambda m: m >= 0)
         return [[len(s) for s in sets], keys, marks]
 
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, marks array<bigint>, profile binary", describe, keep=["doc_id"]).checkpoint()
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("hash", F.xxhash64("text"))
+    rows = with_text_columns(docs, "n_shingles bigint, set_key bigint, marks array<bigint>, profile binary", describe, keep=["doc_id", "hash"]).checkpoint()
     profiles = rows.where("profile is not null").select("set_key", "profile").dropDuplicates(["set_key"])
     # Rare marks are many and needed once: reading the texts again takes less than storing them.
     rare = with_text_columns(docs, "n_shingles bigint, set_key bigint, marks array<bigint>", rare_marks, keep=["doc_id"])
@@ -317,7 +338,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = with_least_distance(with_matching_size(regions, percent), profiles).checkpoint()
 
     close = members.where(F.col("bound") <= 1 - percent / 100 + 1e-9).select(F.col("pivot").alias("src"), F.col("set_key").alias("dst"))
-    near = similar_pairs(close, docs, rows, width, percent).checkpoint()
+    near = links_to_pivots(close, docs, rows, width, percent).checkpoint()
     others = candidates_out_of_reach(members, near, profiles, percent).checkpoint()
     links = near.unionByName(links_of_candidates(others, docs, rows, width, percent))
 
