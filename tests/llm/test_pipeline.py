@@ -51,3 +51,28 @@ def test_one_of_each_group_where_ids_repeat(spark):
     assert all(len([r for r in left if r in group]) == 1 for group in one_of)
     assert sorted((r for r in left if not (r[1] or "").strip()), key=str) == sorted(rows[10:], key=str)
     assert len(left) == len(one_of) + 5
+
+
+def test_other_columns_come_through(spark, tmp_path):
+    """Columns that stages use for themselves, of any type, and an empty table."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    names = ["score", "items", "n_words", "n_hit", "secrets", "repeated", "others", "n_shingles", "component_id"]
+    # A made-up secret.
+    texts = [prose(rng, 80, 900) for _ in range(60)] + [prose(rng, 20, 900) + " BUY!! NOW!!" * 60 for _ in range(30)]
+    texts[3] += ' token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'
+    rows = [(f"s{i}", i, t, *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "source string, doc_id bigint, text string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(i, int(i < 60)) for i in range(90)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(rng, 30, 900))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for given, count in ((docs, 60), (docs.limit(0), 0)):
+        left = given
+        for _, stage in corpus_pipeline.STAGES:
+            before, left = left.columns, stage(spark, left, str(tmp_path)).checkpoint()
+            assert "token_ids" in left.columns or left.columns == before
+        assert left.count() == count
+        for row in left.collect():
+            assert row.source == f"s{row.doc_id}" and all(row[n] == f"{n} {row.doc_id}" for n in names)
