@@ -9,7 +9,7 @@ detected two ways: a node whose jumped pointer comes back to itself is on a loop
 ends short loops within a round or two), and a node still unresolved after covering more
 hops than there are nodes must be on, or below, a loop.
 
-Each round's state is checkpointed to the shared folder, which cuts the lineage (the
+Each round's state is written to the shared folder, which cuts the lineage (the
 plan would otherwise grow with every round) and lets a lost executor recompute one round
 instead of the whole walk. A walk that needs more than ``max_rounds`` rounds raises
 rather than return a partial answer.
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import cut_lineage, shared_dir
 
 ACTIVE, FOUND, MISSING, LOOP = 0, 1, 2, 3
 
@@ -56,7 +56,7 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
         F.when(F.col("marked"), F.lit(0).cast("long")).alias("dist"),
         F.when(F.col("marked"), F.lit(FOUND))
          .when(F.col("parent").isNull(), F.lit(MISSING)).otherwise(F.lit(ACTIVE)).alias("status"),
-    ).checkpoint(eager=True)
+    ).transform(cut_lineage)
     # Resolved nodes are written once, in the round that resolves them; only the shrinking
     # active set is rewritten each round. Lookups read the union of both.
     finished = [state.where(F.col("status") != ACTIVE)]
@@ -92,7 +92,7 @@ def climb(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", mark
             F.when(F.col("s2") == ACTIVE, hops).otherwise(F.col("hops")).alias("hops"),
             F.when(F.col("s2") == FOUND, F.col("f2")).alias("found"),
             F.when(F.col("s2") == FOUND, F.col("hops") + F.col("d2")).alias("dist"),
-            status.alias("status")).checkpoint(eager=True)
+            status.alias("status")).transform(cut_lineage)
         finished.append(stepped.where(F.col("status") != ACTIVE))
         active = stepped.where(F.col("status") == ACTIVE)
         active_n = active.count()
@@ -126,7 +126,7 @@ def cycle_members(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
     walked = climb(base.withColumn("marked", F.lit(False)), max_rounds=max_rounds)
     on_loop = walked.where(F.col("status") == LOOP).select(F.col("ptr").alias("id")).distinct()
     loop = base.join(on_loop, "id", "left_semi").select("id", F.col("parent").alias("ptr"),
-                                                        F.least("id", "parent").alias("mn")).checkpoint(eager=True)
+                                                        F.least("id", "parent").alias("mn")).transform(cut_lineage)
     size = loop.count()
     steps = 0
     reach = 1
@@ -136,7 +136,7 @@ def cycle_members(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
             raise RoundLimitExceeded(f"cycle labelling did not finish within {max_rounds} rounds")
         look = loop.select(F.col("id").alias("ptr"), F.col("ptr").alias("p2"), F.col("mn").alias("m2"))
         loop = loop.join(look, "ptr", "inner").select(
-            "id", F.col("p2").alias("ptr"), F.least("mn", "m2").alias("mn")).checkpoint(eager=True)
+            "id", F.col("p2").alias("ptr"), F.least("mn", "m2").alias("mn")).transform(cut_lineage)
         reach *= 2
     sizes = loop.groupBy("mn").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return loop.join(sizes, "mn").select("id", "cycle_length")
@@ -152,16 +152,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().transform(cut_lineage)
     labels = both.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("label")).select("v", F.least("v", "label").alias("label"))
-    labels = labels.checkpoint()
+    labels = labels.transform(cut_lineage)
     while True:
         near = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy(F.col("a").alias("v")).agg(F.min("label").alias("near"))
         found = labels.join(near, "v").select("v", "label", F.least("label", "near").alias("new"))
         handed = found.groupBy(F.col("label").alias("v")).agg(F.min("new").alias("handed"))
         merged = found.join(handed, "v", "left").select("v", "label", F.least("new", "handed").alias("new"))
         jump = merged.select(F.col("v").alias("new"), F.col("new").alias("next"))
-        merged = merged.join(jump, "new").select("v", F.col("label").alias("old"), F.least("new", "next").alias("label")).checkpoint()
+        merged = merged.join(jump, "new").select("v", F.col("label").alias("old"), F.least("new", "next").alias("label")).transform(cut_lineage)
         labels = merged.select("v", "label")
         if merged.where("old <> label").isEmpty():
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.forum import dedupe, latest_votes
 from tessera.operators.graph import connected_components
-from tessera.session import shared_dir
+from tessera.session import cut_lineage, shared_dir
 
 
 def answer_links(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -35,17 +35,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     """
     shared_dir(links.sparkSession)
     given = F.col("links") / F.col("given") * damping
-    steps = links.join(links.groupBy("src").agg(F.sum("links").alias("given")), "src").select("src", "dst", given.alias("share")).checkpoint()
+    steps = links.join(links.groupBy("src").agg(F.sum("links").alias("given")), "src").select("src", "dst", given.alias("share")).transform(cut_lineage)
     answers = links.groupBy(F.col("dst").alias("user")).agg(F.sum("links").alias("answers"))
     users = links.select(F.explode(F.array("src", "dst")).alias("user")).distinct()
     state = users.join(answers, "user", "left").select("user", F.coalesce("answers", F.lit(0)).alias("answers"),
-                                                       F.lit(1.0).alias("added"), F.lit(1.0).alias("total")).checkpoint()
+                                                       F.lit(1.0).alias("added"), F.lit(1.0).alias("total")).transform(cut_lineage)
     while True:
         arriving = (steps.join(state.select(F.col("user").alias("src"), "added"), "src")
                     .groupBy(F.col("dst").alias("user")).agg(F.sum(F.col("share") * F.col("added")).alias("arriving")))
         new = F.coalesce("arriving", F.lit(0.0))
         state = state.join(arriving, "user", "left").select(
-            "user", "answers", F.col("added").alias("before"), new.alias("added"), (F.col("total") + new).alias("total")).checkpoint()
+            "user", "answers", F.col("added").alias("before"), new.alias("added"), (F.col("total") + new).alias("total")).transform(cut_lineage)
         ratio = F.when(F.col("before") > 0, F.col("added") / F.col("before"))
         low, high, part, left = state.agg(F.min(ratio), F.max(ratio), F.max(F.col("added") / F.col("total")), F.sum("added")).first()
         if not left:  # also if there are no links at all
@@ -88,14 +88,14 @@ def cores(partners: DataFrame) -> DataFrame:
     of its partners and takes, round after round, the largest k such that k of them have at least k.
     These numbers only fall, and they stop at the cores.
     """
-    state = partners.groupBy("a").agg(F.count("*").alias("partners")).withColumn("core", F.col("partners")).checkpoint()
+    state = partners.groupBy("a").agg(F.count("*").alias("partners")).withColumn("core", F.col("partners")).transform(cut_lineage)
     down = Window.partitionBy("a").orderBy(F.col("value").desc())
     while True:
         values = partners.join(state.select(F.col("a").alias("b"), F.col("core").alias("theirs")), "b").join(state, "a")
         # At most as many different values as a vertex's core reach its window.
         counted = values.groupBy("a", F.least("theirs", "core").alias("value")).agg(F.count("*").alias("n"))
         new = counted.withColumn("n", F.sum("n").over(down)).groupBy("a").agg(F.max(F.least("n", "value")).alias("new"))
-        state = state.join(new, "a").select("a", "partners", F.col("core").alias("before"), F.col("new").alias("core")).checkpoint()
+        state = state.join(new, "a").select("a", "partners", F.col("core").alias("before"), F.col("new").alias("core")).transform(cut_lineage)
         if state.where("before <> core").isEmpty():
             return state.drop("before")
         state = state.drop("before")
@@ -109,18 +109,18 @@ def vote_rings(pairs: DataFrame) -> DataFrame:
     """
     shared_dir(pairs.sparkSession)
     known = pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b")).where("a <> b")
-    partners = known.unionByName(known.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    partners = known.unionByName(known.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().transform(cut_lineage)
     found = cores(partners)
     one_way = partners.where("a < b").join(found.select("a", F.col("core").alias("core_a")), "a")
     links = one_way.join(found.select(F.col("a").alias("b"), F.col("core").alias("core_b")), "b") \
-        .select("a", "b", F.least("core_a", "core_b").alias("level")).checkpoint()
+        .select("a", "b", F.least("core_a", "core_b").alias("level")).transform(cut_lineage)
     rings, done = found.withColumn("ring", F.col("a")), []
     for (level,) in links.select("level").distinct().orderBy(F.desc("level")).collect():
         named = links.where(F.col("level") == level).join(rings.select("a", F.col("ring").alias("ring_a")), "a") \
             .join(rings.select(F.col("a").alias("b"), F.col("ring").alias("ring_b")), "b")
         joined = connected_components(named.select("ring_a", "ring_b").distinct(), "ring_a", "ring_b")
         rings = rings.join(joined.withColumnRenamed("vertex", "ring"), "ring", "left") \
-            .select("a", "partners", "core", F.coalesce("component", "ring").alias("ring")).checkpoint()
+            .select("a", "partners", "core", F.coalesce("component", "ring").alias("ring")).transform(cut_lineage)
         done.append(rings.where(F.col("core") == level))
     out = rings.limit(0) if not done else done[0]
     for part in done[1:]:

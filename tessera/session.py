@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -78,6 +78,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera-runs/{job}/{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back; for the state of loops that join it again and again.
+
+    A checkpoint would keep the size that Spark estimated for it. Joins multiply these estimates, so
+    after some twenty rounds they have millions of digits and planning never ends. A written table
+    has its true size.
+    """
+    path = run_folder(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -11,6 +11,7 @@ from tessera.functions.numeric import percent
 from tessera.operators.forum import table_counts
 from tessera.operators.graph import connected_components
 from tessera.operators.panel import nearest_entity
+from tessera.session import cut_lineage
 
 
 def test_chain_with_the_smallest_id_at_its_end(spark):
@@ -46,3 +47,10 @@ def test_percent_of_huge_values(spark):
 def test_empty_tables_count_zero(spark):
     empty = spark.createDataFrame([], "id bigint, name string")
     assert table_counts({"users": empty}, ["users"]).first().rows == 0
+
+
+def test_many_rounds_keep_planning_short(spark):
+    state = spark.range(50).transform(cut_lineage)
+    for _ in range(25):
+        state = state.join(state.select("id"), "id").transform(cut_lineage)
+    assert state.count() == 50
