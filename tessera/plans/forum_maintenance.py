@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cascade as C
+from tessera.operators import denormalize as D
 from tessera.operators import forum as Q
 from tessera.operators.integrity import integrity_audit
 from tessera.operators.repair import repair_forum
+from tessera.operators.search import forum_documents, search_index
 from tessera.session import run_folder
 from tessera.sources.schemas import FORUM_TABLES, SCHEMAS
 from tessera.sources.sinks import clustered_write, curve_write, read_table_set, write_table_set
@@ -153,3 +155,31 @@ def forum_export_repair(spark: SparkSession, data_dir: str, out_dir: str | None
     return reduce(DataFrame.unionByName, [
         kept[name].select(F.lit(name).alias("table_name"), "id", owner.cast("bigint").alias("owner_id"), label.cast("string").alias("name"), "created_at")
         for name, (owner, label) in shown.items()])
+
+
+def forum_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every word of posts and comments with its weight, written for :func:`tessera.operators.search.search`.
+
+    The table ``search_index`` is sorted by word and falling weight, so a search reads the entries of its
+    words only.
+    """
+    db = _db(spark, data_dir, ["posts", "comments"])
+    index = search_index(forum_documents(db["posts"], db["comments"]))
+    location = out_dir or run_folder(spark, "forum_search_index")
+    return clustered_write(index, f"{location}/search_index", ["word"], [F.col("weight").desc(), F.col("kind"), F.col("item_id")])
+
+
+def legacy_forum_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the live forum back into the two flat legacy tables; returns the rows of both.
+
+    ``unlisted_votes`` holds the current votes on existing posts that the legacy lists can't, with the reason.
+    """
+    db = _db(spark, data_dir)
+    location = out_dir or run_folder(spark, "legacy_forum_export")
+    voters = D.voter_names(db["users"], db["posts"], db["votes"]).checkpoint()
+    voters.where("reason is not null").write.parquet(f"{location}/unlisted_votes")
+    legacy = {"bad_posts": D.legacy_posts(db["users"], db["topics"], db["posts"], voters), "bad_comments": D.legacy_comments(db["users"], db["comments"])}
+    written = read_table_set(spark, write_table_set(legacy, SCHEMAS, location), SCHEMAS)
+    both = written["bad_posts"].withColumn("table_name", F.lit("bad_posts")).unionByName(
+        written["bad_comments"].withColumn("table_name", F.lit("bad_comments")), allowMissingColumns=True)
+    return both.select("table_name", "id", "topic", "username", "title", "url", "text_content", "upvotes", "downvotes", "post_id")

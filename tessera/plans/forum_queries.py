@@ -15,6 +15,7 @@ from tessera.operators import approx as A
 from tessera.operators import forum as Q
 from tessera.operators import influence as I
 from tessera.operators import threads as T
+from tessera.operators.home_feed import user_home_feed as home_feed
 from tessera.operators.similar_sets import most_similar_sets
 from tessera.sources.schemas import FORUM_TABLES
 from tessera.sources.tables import load_tables
@@ -213,3 +214,9 @@ def comment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of users who upvote each other's posts, and how tightly each user is tied into one."""
     return I.vote_rings(reciprocal_voters(spark, data_dir))
+
+
+def user_home_feed(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Every user's home page: the newest posts they haven't dealt with, from the topics they take part in."""
+    db = load_forum(spark, data_dir)
+    return home_feed(db["users"], db["topics"], db["posts"], db["comments"], db["votes"], k)

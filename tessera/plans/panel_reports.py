@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import panel as P
+from tessera.operators.action_plan import forest_action_plan as action_plan
 from tessera.operators.turning_points import turning_points
 from tessera.session import run_folder
 from tessera.sources.schemas import SCHEMAS, PANEL_TABLES
@@ -156,3 +157,9 @@ def forest_turning_points(spark: SparkSession, data_dir: str, first_year: int =
     forest, no_land = load_tables(spark, data_dir, ["forest_area"])["forest_area"], spark.createDataFrame([], SCHEMAS["land_area"])
     reported = P.gap_filled_panel(forest, no_land, first_year, last_year).where("forest_source = 'reported'")
     return turning_points(reported, "country_code", "year", "forest_area_sqkm")
+
+
+def forest_action_plan(spark: SparkSession, data_dir: str, t0: int = T0, t1: int = T1) -> DataFrame:
+    """Countries by forest loss, their part of all losses, and a similar country that gained forest."""
+    regions = load_tables(spark, data_dir, ["regions"])["regions"]
+    return action_plan(gap_filled_panel(spark, data_dir, t0, t1), regions, t0, t1)

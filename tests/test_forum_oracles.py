@@ -16,11 +16,12 @@ QUERY_JOBS = [
     "full_comment_threads", "thread_sizes", "comment_cycles", "cross_post_replies", "user_reply_components",
     "post_vote_timeline", "thread_participants", "topic_growth", "user_retention",
     "vote_velocity", "reciprocal_voters", "related_topics", "comment_intervals",
+    "user_home_feed",
 ]
 MAINTENANCE_JOBS = [
     "forum_integrity_audit", "forum_table_counts", "votes_latest_per_user", "forum_clustered_layout",
     "delete_users_anonymize", "delete_posts_cascade", "delete_topics_cascade", "delete_comment_subtrees",
-    "user_content_archive", "forum_export_repair",
+    "user_content_archive", "forum_export_repair", "forum_search_index", "legacy_forum_export",
 ]
 STREAMING_JOBS = ["streaming_post_scores", "streaming_topic_comment_counts", "streaming_latest_posts_by_topic",
                   "streaming_vote_unwind"]
