@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep forum results current as rows arrive.
 
-Sources are Parquet folders read with declared schemas, one file per trigger by default,
-so rows arrive in file order and late rows are simply rows in a later file. Every job
+Sources are Parquet folders read with declared schemas, in file order; late rows are simply rows
+in a later file. A batch takes files up to a gigabyte, however many they are: each batch has a
+fixed cost, so the number of batches must follow the amount of data, not of files. Every job
 keeps its progress in a checkpoint folder; rerunning a job with the same ``out_dir``
 resumes from where it stopped without losing or double-counting rows.
 
@@ -26,14 +27,14 @@ from tessera.sources.stored import StoredTables
 from tessera.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1, schema=None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 1 << 30, schema=None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream with its declared schema.
 
     The table may be a folder of files or a single file; a single file is read through
-    its folder with a file-name filter.
+    its folder with a file-name filter. A batch takes at most ``max_bytes`` of files, at least one.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
     if is_file(spark, path):
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)

@@ -175,6 +175,19 @@ def test_streaming_scores_resume_without_double_counting(spark):
     assert again == rows
 
 
+@pytest.mark.parametrize("job, rows", [
+    ("streaming_post_scores", 24),
+])
+def test_streams_take_many_small_files_at_once(spark, tmp_path, job, rows):
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    tables = {"votes": lambda i: (i, i, i, 1, base), "posts": lambda i: (i, i, 1, "t", None, "b", base), "comments": lambda i: (i, i, 1, None, "x", base),
+              "bad_posts": lambda i: (i, "t", "u", "x", None, "b", "ann", None)}
+    for name, row in tables.items():
+        spark.createDataFrame([row(i) for i in range(24)], SCHEMAS[name]).repartition(6, "id").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert getattr(S, job)(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == rows
+    assert [f.name for f in (tmp_path / "out/_checkpoint/commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
