@@ -177,6 +177,7 @@ def test_streaming_scores_resume_without_double_counting(spark):
 
 @pytest.mark.parametrize("job, rows", [
     ("streaming_post_scores", 24),
+    ("streaming_vote_unwind", 24),
     ("streaming_topic_comment_counts", 24),
 ])
 def test_streams_take_many_small_files_at_once(spark, tmp_path, job, rows):
