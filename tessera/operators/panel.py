@@ -119,9 +119,10 @@ def nearest_entity(candidates: DataFrame, targets: DataFrame, value_col: str = "
     order = Window.partitionBy(F.lit(0)).orderBy("part")  # one row per partition
     parts = parts.select("part", F.last("last", True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
                          F.first("first", True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
-    near = Window.partitionBy("part").orderBy("at")
-    beside = placed.withColumns({"below": F.last("entity", True).over(near.rangeBetween(Window.unboundedPreceding, 0)),
-                                 "above": F.first("entity", True).over(near.rangeBetween(0, Window.unboundedFollowing))})
+    # Both windows grow from their start: one that shrinks towards its end is read anew for every row.
+    rising, falling = (Window.partitionBy("part").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                       for at in (F.col("at").asc(), F.col("at").desc()))
+    beside = placed.withColumns({"below": F.last("entity", True).over(rising), "above": F.last("entity", True).over(falling)})
     beside = beside.where("wanted and at is not null").join(parts, "part")
 
     def choice(side):

@@ -39,6 +39,13 @@ def test_nearest_of_many_targets(spark):
         assert r.key == min(k for k, _, v in areas if abs(v - r.target) == apart)
 
 
+def test_nearest_reads_each_row_once(spark):
+    areas = spark.range(9).select(F.col("id").cast("string").alias("country_code"), F.lit("n").alias("country_name"), F.col("id").cast("double").alias("total_area_sqkm"))
+    plan = nearest_entity(areas, spark.range(1).select(F.lit(4.4).alias("target")))._jdf.queryExecution().optimizedPlan().toString()
+    # A range that runs from each row to the end would be read again for every row.
+    assert "RangeFrame, unboundedpreceding$(), currentrow$()" in plan and "RangeFrame, currentrow$(), unboundedfollowing$()" not in plan
+
+
 def test_percent_of_huge_values(spark):
     row = spark.range(1).select(percent(F.lit(1e10), F.lit(1e-11)).alias("a"), percent(F.lit(-1e30), F.lit(3.0)).alias("b"), percent(F.lit(1.0), F.lit(3.0)).alias("c")).first()
     assert row.a == 1e23 and row.b == -3.33333333333333e31 and row.c == 33.33
