@@ -177,6 +177,7 @@ def test_streaming_scores_resume_without_double_counting(spark):
 
 @pytest.mark.parametrize("job, rows", [
     ("streaming_post_scores", 24),
+    ("streaming_latest_posts_by_topic", 24),
     ("streaming_vote_unwind", 24),
     ("streaming_topic_comment_counts", 24),
 ])
