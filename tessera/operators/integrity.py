@@ -3,7 +3,7 @@
 Parquet tables enforce none of the schema's rules (primary and unique keys, foreign keys,
 length limits, CHECK constraints), so each rule is a DataFrame that lists the violating
 rows as (table_name, rule, column_name, row_id). Checks only report; none blocks a job.
-Uniqueness is a partial aggregation per key followed by a semi-join back to the rows;
+Uniqueness is a partial aggregation per key, followed by a semi-join back to the rows unless the key is the id;
 foreign keys are anti-joins against the distinct parent ids.
 """
 
@@ -53,18 +53,24 @@ def _rows(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
 def unique_violations(df: DataFrame, table: str, keys) -> DataFrame:
     """Rows whose non-NULL key is held by two or more distinct rows (each such row).
 
-    Only the key and a hash of the row are shuffled. The hash covers which columns are NULL, as
+    Only the key and a hash of the row are shuffled, and a repeated id needs no look back at the
+    rows, as it is all that is reported of them. The hash covers which columns are NULL, as
     the hash function skips NULLs: a value that moves to another column gives another row.
     """
     row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
     present = df.select("id", *[k for k in keys if k != "id"], row.alias("row")).dropna(subset=list(keys))
     repeated = present.groupBy(*keys).agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least <> most")
-    return _rows(present.join(repeated, list(keys), "left_semi"), table, "unique", ",".join(keys))
+    if list(keys) == ["id"]:
+        return _rows(repeated, table, "unique", "id")
+    return _rows(present.join(repeated.hint("shuffle_hash"), list(keys), "left_semi"), table, "unique", ",".join(keys))
 
 
 def foreign_key_violations(child: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
-    """Non-NULL references with no parent row."""
-    parents = parent.select(F.col("id").alias(column))
+    """Non-NULL references with no parent row.
+
+    A task keeps its parents' ids in memory and reads the references past them, without sorting these.
+    """
+    parents = parent.select(F.col("id").alias(column)).hint("shuffle_hash")
     references = child.select("id", column).where(F.col(column).isNotNull())
     return _rows(references.join(parents, column, "left_anti"), table, "foreign_key", column)
 

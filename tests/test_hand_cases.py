@@ -205,6 +205,16 @@ def test_audit_lists_each_broken_rule(spark):
         ("votes", "unique", "user_id,post_id", 1), ("votes", "unique", "user_id,post_id", 2)])
 
 
+def test_audit_sorts_no_references(spark):
+    from tessera.operators.integrity import foreign_key_violations, unique_violations
+    posts, votes = (spark.createDataFrame([], SCHEMAS[name]) for name in ("posts", "votes"))
+
+    def plan(df):
+        return df._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan(foreign_key_violations(votes.repartition(2), "votes", "post_id", posts.repartition(2)))
+    assert "Join" not in plan(unique_violations(votes.repartition(2), "votes", ["id"]))
+
+
 def test_global_situation_without_or_with_repeated_total(panel):
     none = P.global_situation(panel.where(F.col("country_name") != "World"), 1990, 2016)
     assert none.count() == 0 and none.columns[-2:] == ["closest_country", "closest_country_area"]
