@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tessera.llm import jaccard_join
@@ -56,3 +57,22 @@ def test_equals_all_pairs(spark, monkeypatch, width, percent, block):
 
 def test_empty_table(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_only_similar_sets_meet():
+    """Each set shares shingles with others by chance, as texts with common phrases do, and has one similar set."""
+    rng, none = np.random.default_rng(7), {"shingle": np.zeros(0, np.uint64), "n": np.zeros(0, np.int64)}
+    phrases, owners, met = rng.integers(1 << 63, size=20_000, dtype=np.uint64), {}, set()
+    for i in range(600):
+        n = int(rng.integers(1, 700))
+        own = np.unique(np.concatenate((rng.choice(phrases, n // 5), rng.integers(1 << 63, size=n - n // 5, dtype=np.uint64))))
+        # As different as 85 % allow: shingles are left out, replaced, or both.
+        gone = int(rng.integers(0, len(own) * 15 // 100 + 1))
+        new = max(0, (100 * (len(own) - gone) - 85 * len(own)) // 85)
+        other = np.unique(np.concatenate((rng.permutation(own)[gone:], rng.integers(1 << 63, size=new, dtype=np.uint64))))
+        found = [set(jaccard_join.marks(s, none, 85).tolist()) for s in (own, other)]
+        assert found[0] & found[1]
+        for mark in found[0]:
+            met |= {(i, j) for j in owners.get(mark, ())}
+            owners.setdefault(mark, []).append(i)
+    assert len(met) < 60
