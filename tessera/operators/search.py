forum_search_index: count words once and move entries once

Symptom: building the index shuffled its entries twice, once to look up how many documents hold each word and once to sort them, and counted the words of every document twice.
Evidence: over the larger tables 384 MB of shuffle were written and 601 MB read; the join on words alone took 174 MB, and the repeated counting about a third of the CPU time.
Fix: the word counts of each document are stored once and read for all totals. Words with a large share of all entries (100,000 words at most, whatever the size) get their totals by broadcast, so only entries of rarer words move for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 1350 s, shuffle 3.71 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.31 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 8164 -> 6899 s, shuffle 22.26 -> 13.50 GB, spill 4.54 -> 0.00 GB, read 6.75 -> 12.98 GB, longest task 38 -> 60 s, peak JVM execution memory of a task 2752 -> 470 MB; with hot keys, at 1 GB of input CPU 1464 -> 1222 s, shuffle 3.71 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.31 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.forum import dedupe
+from tessera.session import cut_lineage
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 #: How fast further occurrences of a word stop counting, and how much a document's length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+#: The most words whose numbers of holders are sent to every task.
+COMMON = 100_000
 
 
 def words_of(text: Column) -> Column:
@@ -30,10 +33,10 @@ def forum_documents(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """(word, kind, item_id, occurrences, length), one row per word and document that holds it.
+    """(kind, item_id, length, counts), one row per document that has words.
 
-    A document's words are sorted and counted within its row, so only distinct words leave it.
-    ``length`` is the document's number of words.
+    ``counts`` holds a ``word`` and its ``occurrences`` for each distinct word. A document's words are
+    sorted and counted within its row. ``length`` is the document's number of words.
     """
     sorted_words = documents.select("kind", "item_id", F.sort_array(words_of(F.col("text"))).alias("words")).where(F.size("words") > 0)
     word, length = F.col("words"), F.size("words")
@@ -41,19 +44,33 @@ def word_counts(documents: DataFrame) -> DataFrame:
     starts = sorted_words.select("*", firsts.alias("starts"))
     counted = F.transform("starts", lambda start, place: F.struct(
         F.get(word, start).alias("word"), (F.coalesce(F.get("starts", place + 1), length) - start).cast("bigint").alias("occurrences")))
-    return starts.select("kind", "item_id", length.alias("length"), F.inline(counted)).select("word", "kind", "item_id", "occurrences", "length")
+    return starts.select("kind", "item_id", length.alias("length"), counted.alias("counts"))
+
+
+def with_holders(entries: DataFrame, holders: DataFrame, least: float) -> DataFrame:
+    """``entries``, rows with a ``word``, with the word's number of ``holders``.
+
+    Words with at least ``least`` holders are sent to where the entries are, so only entries of rarer words move.
+    """
+    common = F.broadcast(holders.where(F.col("holders") >= least))
+    rare = entries.join(common, "word", "left_anti").join(holders.where(F.col("holders") < least), "word")
+    return entries.join(common, "word").unionByName(rare)
 
 
 def search_index(documents: DataFrame) -> DataFrame:
-    """(word, kind, item_id, occurrences, weight) for every word of every document of (kind, item_id, text)."""
-    length = F.regexp_count("text", F.lit(WORD))
-    total, mean = documents.select(length.alias("length")).where("length > 0").agg(F.count("*"), F.avg("length")).first()
-    counts = word_counts(documents)
-    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    """(word, kind, item_id, occurrences, weight) for every word of every document of (kind, item_id, text).
+
+    The words of each document are counted once and stored in the shared folder, as the weights need totals of them first.
+    """
+    counted = cut_lineage(word_counts(documents))
+    total, mean, entries = counted.agg(F.count("*"), F.avg("length"), F.sum(F.size("counts"))).first()
+    holders = counted.select(F.explode("counts.word").alias("word")).groupBy("word").agg(F.count("*").alias("holders"))
+    # However many entries there are, no more than COMMON words can each have this share of them.
+    counts = with_holders(counted.select("kind", "item_id", "length", F.inline("counts")), holders, (entries or 0) / COMMON)
     rarity = F.log(1 + (F.lit(total) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     relative = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean)
     often = F.col("occurrences") * (SATURATION + 1) / (F.col("occurrences") + SATURATION * relative)
-    return counts.join(holders, "word").select("word", "kind", "item_id", "occurrences", (rarity * often).alias("weight"))
+    return counts.select("word", "kind", "item_id", "occurrences", (rarity * often).alias("weight"))
 
 
 def search(index: DataFrame, text: str, k: int | None = None) -> DataFrame:

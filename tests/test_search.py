@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tessera.operators import search as search_module
 from tessera.operators.search import search, search_index
 from tessera.sources.sinks import clustered_write
 
@@ -53,5 +54,30 @@ def test_a_search_reads_the_files_of_its_words(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(word), EqualTo(word,7a)" in index.where("word = '7a'")._jdf.queryExecution().toString()
 
 
+def test_common_and_rare_words_weigh_the_same_way(spark, monkeypatch):
+    # Made-up documents, one of them twice and one without an id.
+    texts = [*TEXTS.items(), (("post", 1), TEXTS["post", 1]), (("post", None), "blue sky")]
+    documents = spark.createDataFrame([(*key, text) for key, text in texts], "kind string, item_id bigint, text string")
+    found = {}
+    for most in (1, 4, 100_000):  # all words rare, some of them, none
+        monkeypatch.setattr(search_module, "COMMON", most)
+        found[most] = Counter((r.word, r.kind, r.item_id, r.occurrences, round(r.weight, 9)) for r in search_index(documents).collect())
+    assert found[1] == found[4] == found[100_000]
+    assert Counter((word, *rest) for word, *rest, _, _ in found[1].elements() if word in ("blue", "fox")) == {
+        ("blue", "post", 1): 2, ("fox", "post", 1): 2, ("fox", "comment", 1): 1, ("blue", "comment", 1): 1, ("blue", "comment", 5): 1, ("blue", "post", None): 1}
+
+
+def test_entries_of_common_words_are_not_moved_for_their_weights(spark):
+    documents = spark.range(500).select(F.lit("post").alias("kind"), F.col("id").alias("item_id"), F.lit("red blue").alias("text"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the vocabulary were large
+    try:
+        index = search_index(documents)
+        assert len(index.collect()) == 1000
+        final = index._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
 def test_no_documents(spark):
     assert search_index(spark.createDataFrame([], "kind string, item_id bigint, text string")).count() == 0
