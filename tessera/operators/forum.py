user_content_archive: move each item twice instead of four times

Symptom: after repeats were removed, posts, comments and votes were shuffled four times with all their text, and comments and votes had their repeats removed twice.
Evidence: over the larger tables 513 MB of shuffle were written and 755 MB read; finding the known users, ordering all items, looking up each user's first item and sorting the archive took 70 to 85 MB each.
Fix: the archive reads the comments and votes that the job has just written without repeats. Users whose items easily fit into a task are numbered there, once it is known how many items each has; only users with more are still dealt out in order over several tasks.
Effect: at 1 GB of input CPU 742 -> 543 s, shuffle 4.39 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.79 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 350 -> 216 MB; at 6 GB of input CPU 2057 -> 1720 s, shuffle 30.88 -> 17.73 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 16.81 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 580 -> 585 s, shuffle 4.34 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.77 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 350 -> 216 MB.

@@ -346,12 +346,15 @@ def vote_velocity(posts: DataFrame, votes: DataFrame, marks=(10, 100, 1000)) ->
 
 
 def user_content(users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
-    """Every known user's posts, comments and votes with their position, newest first."""
+    """Every known user's posts, comments and votes with their position, newest first. No comment or vote may be repeated."""
     def items(df, kind, post, content):
         return df.select("user_id", F.lit(kind).alias("kind"), F.col("id").alias("item_id"), F.col(post).alias("post_id"),
                          F.col(content).cast("string").alias("content"), "created_at")
 
-    mine = items(posts, "post", "id", "title").unionByName(items(dedupe(comments), "comment", "post_id", "text_content")) \
-        .unionByName(items(dedupe(votes), "vote", "post_id", "value")).join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    placed = position_within(mine, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").desc()])
+    owned = items(posts, "post", "id", "title").unionByName(items(comments, "comment", "post_id", "text_content")) \
+        .unionByName(items(votes, "vote", "post_id", "value"))
+    counted = owned.select("user_id", F.lit(1).alias("n"), F.lit(False).alias("known")) \
+        .unionByName(users.select(F.col("id").alias("user_id"), F.lit(0).alias("n"), F.lit(True).alias("known")))
+    sizes = counted.groupBy("user_id").agg(F.sum("n").alias("n"), F.bool_or("known").alias("known")).where("known and n > 0").drop("known")
+    placed = position_within(owned, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").desc()], sizes=sizes)
     return placed.select("user_id", F.col("position").cast("long"), "kind", "item_id", "post_id", "content", "created_at")

@@ -134,7 +134,7 @@ def user_content_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     location = out_dir or run_folder(spark, "user_content_archive")
     newest = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
     for name in ("comments", "votes"):
-        clustered_write(Q.dedupe(db[name]), f"{location}/{name}_by_user", ["user_id"], newest)
+        db[name] = clustered_write(Q.dedupe(db[name]), f"{location}/{name}_by_user", ["user_id"], newest)
     archive = Q.user_content(db["users"], db["posts"], db["comments"], db["votes"])
     return clustered_write(archive, f"{location}/archive", ["user_id"], ["position"])
 
