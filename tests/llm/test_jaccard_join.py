@@ -76,3 +76,19 @@ def test_only_similar_sets_meet():
             met |= {(i, j) for j in owners.get(mark, ())}
             owners.setdefault(mark, []).append(i)
     assert len(met) < 60
+
+
+def test_marks_are_sorted_once(spark, monkeypatch):
+    plans, with_matching_size = [], jaccard_join.with_matching_size
+
+    def looked_at(regions, percent):
+        plans.append(regions._jdf.queryExecution().optimizedPlan().toString())
+        return with_matching_size(regions, percent)
+
+    monkeypatch.setattr(jaccard_join, "with_matching_size", looked_at)
+    text = prose(random.Random(3), 60)
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, None), (None, text), (2, text + " more")], "doc_id bigint, text string")
+    found = {(r.doc_id, r.component_id) for r in jaccard_join.similar_groups(docs).collect()}
+    assert found == {(1, 1), (2, 1), (3, 3), (None, None)}
+    # Regions are used several times, so the window over all marks must not be part of them any more.
+    assert len(plans) == 1 and "Window" not in plans[0]
